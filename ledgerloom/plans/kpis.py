@@ -261,8 +261,8 @@ def trailing_period(actuals: DataFrame, n: int = 3) -> DataFrame:
     """
     months = _month_totals(actuals).withColumn("_m", month_index("period_date"))
     spread = months.select(
-        (F.col("_m") + F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).alias("_m"), "month_total",
-    ).groupBy("_m").agg(F.sum("month_total").cast(TOTAL).alias("trailing_total"))
+        "_m", "month_total", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_step"),
+    ).select((F.col("_m") + F.col("_step")).alias("_m"), "month_total").groupBy("_m").agg(F.sum("month_total").cast(TOTAL).alias("trailing_total"))
     return months.join(spread, "_m").select("period_date", "month_total", "trailing_total")
 
 
