@@ -306,8 +306,9 @@ def cluster_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores the actuals fact, rewrites it clustered on product and
     customer, and returns the rows read back from the new copy."""
     m, wh = model_for(spark, source_dir), Warehouse(spark)
-    wh.overwrite(m.fact_demand_actual, "gold", "fact_demand_actual", partition_by=("date_key",), drop_first=True)
-    return pipeline.cluster_fact(wh, "fact_demand_actual", pipeline.CLUSTER_KEYS["fact_demand_actual"])
+    fact = m.fact_demand_actual
+    wh.overwrite(fact, "gold", "fact_demand_actual", partition_by=("date_key",), drop_first=True)
+    return pipeline.cluster_fact(wh, "fact_demand_actual", pipeline.CLUSTER_KEYS["fact_demand_actual"], fact.columns)
 
 
 def table_statistics(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,26 +23,28 @@ def _normalised(df: DataFrame, key: str, bits: int) -> Column:
     return F.floor((F.col(key) - lo).cast("double") / F.pow(F.lit(2.0), shift)).cast("long")
 
 
-def z_value(df: DataFrame, keys: Sequence[str]) -> Column:
-    """Interleaves the bits of the normalised keys (Morton order), so rows
-    close in every key are close in the value."""
-    bits = _Z_VALUE_BITS // len(keys)
-    parts = [_normalised(df, k, bits) for k in keys]
+def z_value(parts: Sequence[Column], bits: int) -> Column:
+    """Interleaves the low ``bits`` bits of non-negative integer columns
+    (Morton order), so rows close in every key are close in the value."""
     z = F.lit(0).cast("long")
     for b in range(bits):
         for i, p in enumerate(parts):
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(p, b).bitwiseAND(F.lit(1)), b * len(keys) + i))
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(p, b).bitwiseAND(F.lit(1)), b * len(parts) + i))
     return z
 
 
 def clustered(df: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ("date_key",)) -> DataFrame:
-    """Rows range-partitioned on (partition columns, Z-value) and sorted
-    within partitions, ready for a partitioned write: each task writes few,
-    large files covering narrow key ranges, and adaptive execution merges
-    small partitions so the files come out compacted."""
+    """Rows range-partitioned on (partition columns, Z-value of ``keys``) and
+    sorted within partitions, ready for a partitioned write: each task writes
+    few, large files covering narrow key ranges, and adaptive execution
+    merges small partitions so the files come out compacted."""
+    bits = _Z_VALUE_BITS // len(keys)
+    normalised = {f"_z{i}": _normalised(df, k, bits) for i, k in enumerate(keys)}
+    with_parts = df.withColumns(normalised)
     order = [*partition_by, "_z"]
     return (
-        df.withColumn("_z", z_value(df, keys))
+        with_parts.withColumn("_z", z_value([F.col(c) for c in normalised], bits))
+        .drop(*normalised)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .drop("_z")

@@ -121,11 +121,15 @@ def gold_quality_checks(warehouse: Warehouse) -> DataFrame:
     return warehouse.overwrite(findings, "gold", "quality_checks")
 
 
-def cluster_fact(warehouse: Warehouse, name: str, keys: Sequence[str]) -> DataFrame:
+def cluster_fact(warehouse: Warehouse, name: str, keys: Sequence[str],
+                 columns: Sequence[str] | None = None) -> DataFrame:
     """Rewrites a stored fact to a new folder with rows clustered on
     ``keys`` inside each ``date_key`` partition, then points the table at the
-    new copy.  The old copy is left in place."""
+    new copy.  The old copy is left in place.  The result has ``columns`` in
+    that order (by default the stored table's)."""
     current = warehouse.read("gold", name)
+    if columns:
+        current = current.select(*columns)
     target = warehouse.new_location("gold", name, "clustered")
     clustered(current, keys).write.mode("errorifexists").partitionBy("date_key").parquet(target)
     return warehouse.register("gold", name, target, partitioned=True, columns=current.columns)
