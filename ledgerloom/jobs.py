@@ -51,6 +51,17 @@ usage_decision_rollup = _silver("usage_decision_rollup")
 clean_forecast_snapshot = _silver("clean_forecast_snapshot")
 
 
+def clean_supplier_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suppliers seen on order headers, described from their orders."""
+    return cleanse.clean_supplier_master(parquet_folder(spark, source_dir)("ekko"))
+
+
+def clean_material_ledger_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actual and standard unit prices per material, valuation area and load
+    month."""
+    return cleanse.clean_material_ledger_price(parquet_folder(spark, source_dir)("mbew"))
+
+
 # -- dimensions and facts -------------------------------------------------
 
 def _dimension(name: str):

@@ -305,3 +305,59 @@ SILVER_BUILDERS = {
     "usage_decision_rollup": ("qave", usage_decision_rollup),
     "clean_forecast_snapshot": ("demand_forecast", clean_forecast_snapshot),
 }
+
+
+def clean_supplier_master(ekko: DataFrame) -> DataFrame:
+    """Suppliers seen on order headers, described from the orders: how many,
+    first and last order date, company codes and currencies used.  The
+    extracts carry no supplier master (name, country, account group), so
+    those columns stay NULL until one is delivered."""
+    headers = clean_po_header(ekko).filter(F.col("lifnr").isNotNull())
+    return (
+        headers.groupBy(F.col("lifnr").alias("supplier_id"))
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.min("aedat").alias("first_order_date"),
+            F.max("aedat").alias("last_order_date"),
+            F.array_join(F.array_sort(F.collect_set("bukrs")), ",").alias("company_codes"),
+            F.array_join(F.array_sort(F.collect_set("waers")), ",").alias("currencies"),
+        )
+        .select(
+            "supplier_id",
+            F.lit(None).cast("string").alias("name"),
+            F.lit(None).cast("string").alias("country"),
+            F.lit(None).cast("string").alias("account_group"),
+            "order_count", "first_order_date", "last_order_date", "company_codes", "currencies",
+        )
+    )
+
+
+def clean_material_ledger_price(mbew: DataFrame) -> DataFrame:
+    """Actual (moving-average) and standard unit prices per material,
+    valuation area and period, where the period is the month of the load
+    that delivered the valuation.  Within a period the latest-load rule picks
+    the row; the variance is actual minus standard per unit."""
+    period = F.date_format(F.col("ingestion_ts"), "yyyyMM")
+    rows = latest_version(mbew, {
+        "matnr": pad_material("matnr"), "bwkey": trim_spaces("bwkey"), "period": period,
+    })
+    typed = rows.select(
+        pad_material("matnr").alias("matnr"),
+        trim_spaces("bwkey").alias("bwkey"),
+        period.alias("period"),
+        F.trunc(F.col("ingestion_ts"), "month").alias("period_date"),
+        to_decimal("stprs").alias("stprs"),
+        to_decimal("verpr").alias("verpr"),
+        to_decimal("peinh").alias("peinh"),
+        LOAD_TS,
+    )
+    standard = effective_unit_cost(F.col("stprs"), F.col("peinh"))
+    actual = effective_unit_cost(F.col("verpr"), F.col("peinh"))
+    return typed.select(
+        "matnr", "bwkey", "period", "period_date",
+        standard.alias("standard_unit_cost"),
+        actual.alias("actual_unit_cost"),
+        (actual - standard).cast("decimal(38,6)").alias("price_variance"),
+        F.when(standard != 0, (actual - standard).cast("double") / standard.cast("double")).alias("variance_ratio"),
+        LOAD_TS,
+    )

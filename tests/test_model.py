@@ -172,3 +172,28 @@ def test_orphan_dates_follow_the_calendar(spark):
     cal = dimensions.dim_date(spark, dt.date(2015, 1, 1), dt.date(2023, 12, 31))
     row = quality.check_orphan_keys(fact, cal).first()
     assert (row.orphan_rows, row.total_rows) == (1, 3)
+
+
+def test_supplier_master_summarises_latest_headers(spark):
+    from ledgerloom.plans.cleanse import clean_supplier_master
+    rows = [("1", "1000", "NB", "100001", "USD", "20240105", TS), ("1", "1000", "NB", "100001", "EUR", "20240106", TS + dt.timedelta(days=1)),
+            ("2", "2000", "NB", " 100001", "eur", "20230101", TS), ("3", "1000", "FO", None, "USD", "20230101", TS)]
+    ekko = spark.createDataFrame(rows, "ebeln string, bukrs string, bsart string, lifnr string, waers string, aedat string, ingestion_ts timestamp")
+    got = clean_supplier_master(ekko).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.supplier_id, r.order_count, r.first_order_date, r.last_order_date) == ("0000100001", 2, dt.date(2023, 1, 1), dt.date(2024, 1, 6))
+    assert (r.company_codes, r.currencies, r.name) == ("1000,2000", "EUR,eur", None)
+
+
+def test_ledger_prices_per_load_month(spark):
+    from ledgerloom.plans.cleanse import clean_material_ledger_price
+    jan, jan_later, feb = dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 20), dt.datetime(2024, 2, 2)
+    rows = [("7", "1000", "10.00", "12.00", "10", jan), ("007", "1000", "10.00", "11.00", "10", jan_later),
+            ("7", "1000", "10.00", "9.00", "0", feb)]
+    mbew = spark.createDataFrame(rows, "matnr string, bwkey string, stprs string, verpr string, peinh string, ingestion_ts timestamp")
+    got = {r.period: r for r in clean_material_ledger_price(mbew).collect()}
+    assert set(got) == {"202401", "202402"}
+    assert (got["202401"].actual_unit_cost, got["202401"].standard_unit_cost) == (Dec("1.1"), Dec("1"))
+    assert got["202401"].variance_ratio == pytest.approx(0.1)
+    assert got["202402"].actual_unit_cost is None
