@@ -65,11 +65,13 @@ def with_unknown_member(dim: DataFrame, values: Mapping[str, object]) -> DataFra
 
 
 def lookup_key(df: DataFrame, dim: DataFrame, on: Mapping[str, str], dim_key: str,
-               alias: str | None = None) -> DataFrame:
+               alias: str | None = None, unmatched: str = "unknown") -> DataFrame:
     """Lookup rule: maps natural-key columns of ``df`` (keys of ``on``) to the
     surrogate key ``dim_key`` of the dimension row whose columns (values of
-    ``on``) are equal.  NULL or unmatched natural keys give -1.  The row count
-    of ``df`` is unchanged because dimension members are unique."""
+    ``on``) are equal.  NULL or unmatched natural keys give -1, or NULL with
+    ``unmatched="null"`` (the modelled notebooks' result, which had no
+    unknown rows).  The row count of ``df`` is unchanged because dimension
+    members are unique."""
     out = alias or dim_key
     tmp = {f: f"_lk_{out}_{i}" for i, f in enumerate(on)}
     side = dim.filter(F.col(dim_key) != UNKNOWN_KEY).select(
@@ -78,10 +80,10 @@ def lookup_key(df: DataFrame, dim: DataFrame, on: Mapping[str, str], dim_key: st
     )
     cond = [df[f] == side[tmp[f]] for f in on]
     joined = df.join(side, on=cond, how="left")
-    return joined.select(
-        *[df[c] for c in df.columns],
-        F.coalesce(F.col(f"_lk_{out}_key"), F.lit(UNKNOWN_KEY)).cast("long").alias(out),
-    )
+    key = F.col(f"_lk_{out}_key")
+    if unmatched != "null":
+        key = F.coalesce(key, F.lit(UNKNOWN_KEY))
+    return joined.select(*[df[c] for c in df.columns], key.cast("long").alias(out))
 
 
 def distinct_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:

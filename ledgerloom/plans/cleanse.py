@@ -361,3 +361,81 @@ def clean_material_ledger_price(mbew: DataFrame) -> DataFrame:
         F.when(standard != 0, (actual - standard).cast("double") / standard.cast("double")).alias("variance_ratio"),
         LOAD_TS,
     )
+
+
+# -- history and schedule extracts -------------------------------------------
+# These extracts (stock in transit, schedule lines, period stock and
+# valuation history) follow the same rules; their key adds the fiscal year
+# and period.
+
+
+def in_transit_by_period(march: DataFrame) -> DataFrame:
+    """Stock in transit per material, plant, fiscal year and period; year and
+    period stay text as extracted."""
+    rows = latest_version(march, {
+        "matnr": pad_material("matnr"), "werks": trim_spaces("werks"),
+        "lfgja": trim_spaces("lfgja"), "lfmon": trim_spaces("lfmon"),
+    })
+    return (
+        rows.select(pad_material("matnr").alias("matnr"), trim_spaces("werks").alias("werks"),
+                    trim_spaces("lfgja").alias("lfgja"), trim_spaces("lfmon").alias("lfmon"),
+                    to_decimal("trame").alias("trame"))
+        .groupBy("matnr", "werks", "lfgja", "lfmon")
+        .agg(F.sum("trame").cast("decimal(38,4)").alias("in_transit_qty"))
+    )
+
+
+def po_schedule_rollup(eket: DataFrame) -> DataFrame:
+    """Scheduled quantity per order item and its latest schedule date (kept
+    as the extract's text, as the modelled system reports the "next" date)."""
+    return (
+        eket.select(trim_spaces("ebeln").alias("ebeln"), trim_spaces("ebelp").alias("ebelp"),
+                    to_decimal("menge").alias("menge"), "eindt")
+        .groupBy("ebeln", "ebelp")
+        .agg(F.sum("menge").cast("decimal(38,4)").alias("scheduled_qty"),
+             F.max("eindt").alias("next_schedule_date"))
+    )
+
+
+def clean_stock_history(mardh: DataFrame) -> DataFrame:
+    """Plain stock per material, plant, storage location, fiscal year and
+    period."""
+    rows = latest_version(mardh, {
+        "matnr": pad_material("matnr"), "werks": trim_spaces("werks"), "lgort": trim_spaces("lgort"),
+        "lfgja": to_int("lfgja"), "lfmon": to_int("lfmon"),
+    })
+    return rows.select(
+        pad_material("matnr").alias("matnr"), trim_spaces("werks").alias("werks"), trim_spaces("lgort").alias("lgort"),
+        to_int("lfgja").alias("lfgja"), to_int("lfmon").alias("lfmon"),
+        to_decimal("labst").alias("labst"), to_decimal("insme").alias("insme"), to_decimal("speme").alias("speme"),
+        LOAD_TS,
+    )
+
+
+def clean_batch_stock_history(mchbh: DataFrame) -> DataFrame:
+    """Batch stock per material, plant, storage location, batch, fiscal year
+    and period; all three quantities are typed."""
+    rows = latest_version(mchbh, {
+        "matnr": pad_material("matnr"), "werks": trim_spaces("werks"), "lgort": trim_spaces("lgort"),
+        "charg": trim_spaces("charg"), "lfgja": to_int("lfgja"), "lfmon": to_int("lfmon"),
+    })
+    return rows.select(
+        pad_material("matnr").alias("matnr"), trim_spaces("werks").alias("werks"), trim_spaces("lgort").alias("lgort"),
+        trim_spaces("charg").alias("charg"), to_int("lfgja").alias("lfgja"), to_int("lfmon").alias("lfmon"),
+        to_decimal("clabs").alias("clabs"), to_decimal("cinsm").alias("cinsm"), to_decimal("cspem").alias("cspem"),
+        LOAD_TS,
+    )
+
+
+def clean_valuation_history(mbewh: DataFrame) -> DataFrame:
+    """Valuation per material, valuation area, fiscal year and period."""
+    rows = latest_version(mbewh, {
+        "matnr": pad_material("matnr"), "bwkey": trim_spaces("bwkey"),
+        "lfgja": to_int("lfgja"), "lfmon": to_int("lfmon"),
+    })
+    return rows.select(
+        pad_material("matnr").alias("matnr"), trim_spaces("bwkey").alias("bwkey"),
+        to_int("lfgja").alias("lfgja"), to_int("lfmon").alias("lfmon"),
+        to_decimal("stprs").alias("stprs"), to_decimal("verpr").alias("verpr"), to_decimal("peinh").alias("peinh"),
+        LOAD_TS,
+    )

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import UNKNOWN_KEY, date_key, date_key_or_unknown
+from ledgerloom.functions.calendar import UNKNOWN_KEY, date_key, date_key_or_unknown, fiscal_period_end
 from ledgerloom.functions.measures import round_half_up, zero_fill
 from ledgerloom.operators.keys import lookup_key
 from ledgerloom.plans.dimensions import DEFAULT_AS_OF
@@ -33,10 +33,14 @@ def stock_value(total_qty, unit_cost):
 
 def fact_inventory(clean_stock: DataFrame, clean_batch_stock: DataFrame, clean_valuation: DataFrame,
                    dim_product: DataFrame, dim_location: DataFrame, dim_storage: DataFrame,
-                   dim_batch: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+                   dim_batch: DataFrame, as_of: dt.date = DEFAULT_AS_OF, valuation_on: str = "plant") -> DataFrame:
     """Current stock: plain and batch stock stacked without an overlap test
     (a material in both counts twice), valued at the unit cost of its
-    material in the valuation area equal to the plant."""
+    material in the valuation area equal to the plant.
+
+    ``valuation_on="material"`` matches prices on the material alone, as the
+    modelled notebooks did; a material priced in several valuation areas
+    then yields one stock row per price."""
     plain = clean_stock.select(
         "matnr", "werks", "lgort", F.lit(None).cast("string").alias("charg"),
         F.col("labst").alias("u"), F.col("insme").alias("q"), F.col("speme").alias("b"),
@@ -49,9 +53,10 @@ def fact_inventory(clean_stock: DataFrame, clean_batch_stock: DataFrame, clean_v
     prices = clean_valuation.select(
         F.col("matnr").alias("_v_matnr"), F.col("bwkey").alias("_v_plant"), "effective_unit_cost",
     )
-    valued = stock.join(
-        prices, (stock["matnr"] == prices["_v_matnr"]) & (stock["werks"] == prices["_v_plant"]), "left",
-    ).drop("_v_matnr", "_v_plant")
+    match = stock["matnr"] == prices["_v_matnr"]
+    if valuation_on == "plant":
+        match = match & (stock["werks"] == prices["_v_plant"])
+    valued = stock.join(prices, match, "left").drop("_v_matnr", "_v_plant")
     keyed = lookup_key(valued, dim_product, {"matnr": "matnr"}, "product_key")
     keyed = lookup_key(keyed, dim_location, {"werks": "plant_code"}, "location_key")
     keyed = lookup_key(keyed, dim_storage, {"werks": "plant_code", "lgort": "storage_location_code"}, "storage_key")
@@ -158,9 +163,12 @@ LOT_COLUMNS = ["prueflos", "date_key", "product_key", "location_key", "batch_key
 
 
 def fact_batch_release_extern(clean_inspection_lot: DataFrame, dim_product: DataFrame, dim_location: DataFrame,
-                              dim_batch: DataFrame) -> DataFrame:
-    """All inspection lots, whatever their origin."""
-    return _inspection_lot_rows(clean_inspection_lot, dim_product, dim_location, dim_batch).select(*LOT_COLUMNS)
+                              dim_batch: DataFrame, external_only: bool = False) -> DataFrame:
+    """All inspection lots, whatever their origin, as the modelled system
+    loads them; ``external_only=True`` keeps purchasing-receipt lots
+    (origin ``01``) only."""
+    lots = clean_inspection_lot.filter(F.col("art") == F.lit("01")) if external_only else clean_inspection_lot
+    return _inspection_lot_rows(lots, dim_product, dim_location, dim_batch).select(*LOT_COLUMNS)
 
 
 def fact_batch_release_internal(clean_inspection_lot: DataFrame, dim_product: DataFrame, dim_location: DataFrame,
@@ -185,7 +193,44 @@ def fact_demand_forecast_snapshot(clean_forecast_snapshot: DataFrame, dim_produc
     )
 
 
+def fact_inventory_month_end_stock(clean_stock_history: DataFrame, clean_batch_stock_history: DataFrame,
+                                   clean_valuation_history: DataFrame, dim_product: DataFrame, dim_location: DataFrame,
+                                   dim_storage: DataFrame, dim_batch: DataFrame) -> DataFrame:
+    """Stock per fiscal period dated on the period's last day: plain and batch
+    history stacked, valued at the moving price of exactly that material,
+    plant and period (not the latest earlier one), 0 where the period has no
+    price.  The moving price is used without its price unit, as in the
+    modelled system."""
+    plain = clean_stock_history.select(
+        "matnr", "werks", "lgort", F.lit(None).cast("string").alias("charg"), "lfgja", "lfmon",
+        F.col("labst").alias("u"), F.col("insme").alias("q"), F.col("speme").alias("b"))
+    batch = clean_batch_stock_history.select(
+        "matnr", "werks", "lgort", "charg", "lfgja", "lfmon",
+        F.col("clabs").alias("u"), F.col("cinsm").alias("q"), F.col("cspem").alias("b"))
+    stock = plain.unionByName(batch)
+    prices = clean_valuation_history.select(
+        F.col("matnr").alias("_v_matnr"), F.col("bwkey").alias("_v_plant"),
+        F.col("lfgja").alias("_v_year"), F.col("lfmon").alias("_v_period"), "verpr")
+    valued = stock.join(prices, (stock["matnr"] == prices["_v_matnr"]) & (stock["werks"] == prices["_v_plant"])
+                        & (stock["lfgja"] == prices["_v_year"]) & (stock["lfmon"] == prices["_v_period"]), "left")
+    valued = valued.drop("_v_matnr", "_v_plant", "_v_year", "_v_period")
+    keyed = lookup_key(valued, dim_product, {"matnr": "matnr"}, "product_key")
+    keyed = lookup_key(keyed, dim_location, {"werks": "plant_code"}, "location_key")
+    keyed = lookup_key(keyed, dim_storage, {"werks": "plant_code", "lgort": "storage_location_code"}, "storage_key")
+    keyed = lookup_key(keyed, dim_batch, {"matnr": "matnr", "charg": "batch_code"}, "batch_key")
+    u, q, b = zero_fill("u").cast(QTY), zero_fill("q").cast(QTY), zero_fill("b").cast(QTY)
+    total = (u + q + b)
+    return keyed.select(
+        date_key_or_unknown(fiscal_period_end("lfgja", "lfmon")).alias("date_key"),
+        "product_key", "location_key", "storage_key", "batch_key",
+        u.alias("unrestricted_qty"), q.alias("quality_qty"), b.alias("blocked_qty"),
+        total.alias("total_stock_qty"),
+        stock_value(total, F.col("verpr")).alias("total_stock_value"),
+    )
+
+
 __all__ = [
     "UNKNOWN_KEY", "fact_inventory", "fact_purchase_order", "fact_demand_actual", "fact_demand_forecast",
     "fact_batch_release_extern", "fact_batch_release_internal", "fact_demand_forecast_snapshot",
+    "fact_inventory_month_end_stock",
 ]

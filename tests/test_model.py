@@ -197,3 +197,49 @@ def test_ledger_prices_per_load_month(spark):
     assert (got["202401"].actual_unit_cost, got["202401"].standard_unit_cost) == (Dec("1.1"), Dec("1"))
     assert got["202401"].variance_ratio == pytest.approx(0.1)
     assert got["202402"].actual_unit_cost is None
+
+
+def test_valuation_by_material_only_multiplies_rows(spark, tiny_dims):
+    d = tiny_dims
+    plain = spark.createDataFrame([(M1, "P1", "S1", Dec(10), None, None)],
+                                  "matnr string, werks string, lgort string, labst decimal(18,4), insme decimal(18,4), speme decimal(18,4)")
+    batch = spark.createDataFrame([], "matnr string, werks string, lgort string, charg string, clabs decimal(18,4), cinsm decimal(18,4), cspem decimal(18,4)")
+    prices = spark.createDataFrame([(M1, "P1", Dec(2)), (M1, "P2", Dec(3))], "matnr string, bwkey string, effective_unit_cost decimal(38,6)")
+    by_plant = [r.total_stock_value for r in facts.fact_inventory(plain, batch, prices, d["product"], d["location"], d["storage"], d["batch"]).collect()]
+    by_material = sorted(r.total_stock_value for r in facts.fact_inventory(
+        plain, batch, prices, d["product"], d["location"], d["storage"], d["batch"], valuation_on="material").collect())
+    assert by_plant == [Dec(20)] and by_material == [Dec(20), Dec(30)]
+
+
+def test_month_end_stock_values_exact_period_only(spark, tiny_dims):
+    from ledgerloom.plans.cleanse import clean_batch_stock_history, clean_stock_history, clean_valuation_history
+    d = tiny_dims
+    mardh = spark.createDataFrame([("1", "P1", "S1", "2024", "2", "10.000", None, "2.000", TS), ("1", "P1", "S1", "2024", "3", "5.000", None, None, TS)],
+                                  "matnr string, werks string, lgort string, lfgja string, lfmon string, labst string, insme string, speme string, ingestion_ts timestamp")
+    mchbh = spark.createDataFrame([], "matnr string, werks string, lgort string, charg string, lfgja string, lfmon string, clabs string, cinsm string, cspem string, ingestion_ts timestamp")
+    mbewh = spark.createDataFrame([("1", "P1", "2024", "2", "1.00", "2.50", "1", TS)],
+                                  "matnr string, bwkey string, lfgja string, lfmon string, stprs string, verpr string, peinh string, ingestion_ts timestamp")
+    fact = facts.fact_inventory_month_end_stock(clean_stock_history(mardh), clean_batch_stock_history(mchbh), clean_valuation_history(mbewh),
+                                                d["product"], d["location"], d["storage"], d["batch"])
+    got = {r.date_key: (r.total_stock_qty, r.total_stock_value) for r in fact.collect()}
+    assert got == {20240229: (Dec(12), Dec(30)), 20240331: (Dec(5), Dec(0))}
+
+
+def test_schedule_and_transit_rollups(spark):
+    from ledgerloom.plans.cleanse import in_transit_by_period, po_schedule_rollup
+    eket = spark.createDataFrame([("45", "10", "4.000", "20240105"), ("45 ", "10", "6.000", "20240102")],
+                                 "ebeln string, ebelp string, menge string, eindt string")
+    r = po_schedule_rollup(eket).first()
+    assert (r.ebeln, r.scheduled_qty, r.next_schedule_date) == ("45", Dec(10), "20240105")
+    march = spark.createDataFrame([("1", "P1 ", "2024", "01", "3.000", TS), ("001", "P1", "2024", "01", "4.000", TS + dt.timedelta(hours=1))],
+                                  "matnr string, werks string, lfgja string, lfmon string, trame string, ingestion_ts timestamp")
+    t = in_transit_by_period(march).collect()
+    assert len(t) == 1 and t[0].in_transit_qty == Dec(4)
+
+
+def test_unmatched_keys_can_stay_null(spark):
+    from ledgerloom.operators.keys import lookup_key
+    dim = spark.createDataFrame([(1, "A")], "k bigint, code string")
+    facts_df = spark.createDataFrame([("A",), ("B",)], "code string")
+    got = sorted((r.code, r.k) for r in lookup_key(facts_df, dim, {"code": "code"}, "k", unmatched="null").collect())
+    assert got == [("A", 1), ("B", None)]
