@@ -9,13 +9,12 @@ read back.
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.layout import table_statistics as record_statistics
 from ledgerloom.plans import cleanse, kpis, pipeline, planning, quality, reports
-from ledgerloom.plans.dimensions import DEFAULT_AS_OF
 from ledgerloom.plans.model import DIMENSION_TABLES, FACT_TABLES, SILVER_TABLES, WarehouseModel
 from ledgerloom.sources.catalog import Warehouse
 from ledgerloom.sources.raw import parquet_folder
@@ -243,8 +242,24 @@ def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.check_row_counts({name: m.silver_table(name) for name in SILVER_TABLES})
 
 
-def _facts(m: WarehouseModel) -> dict[str, DataFrame]:
-    return {name: m.fact(name) for name in FACT_TABLES}
+class _Facts(Mapping):
+    """Facts of a model, built only when a check asks for them."""
+
+    def __init__(self, model: WarehouseModel):
+        self._model = model
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._model.fact(name)
+
+    def __iter__(self):
+        return iter(FACT_TABLES)
+
+    def __len__(self) -> int:
+        return len(FACT_TABLES)
+
+
+def _facts(m: WarehouseModel) -> Mapping[str, DataFrame]:
+    return _Facts(m)
 
 
 def check_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -326,11 +341,14 @@ def table_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores the three analysed facts, records their statistics and returns
     the recorded row counts."""
     m, wh = model_for(spark, source_dir), Warehouse(spark)
-    frames = []
-    for name in pipeline.ANALYSED_FACTS:
-        wh.overwrite(m.fact(name), "gold", name, partition_by=("date_key",), drop_first=True)
-        frames.append(record_statistics(spark, wh.qualified("gold", name)))
-    return pipeline._union_all(frames)
+    facts = {name: m.fact(name) for name in pipeline.ANALYSED_FACTS}
+
+    def store_and_analyse(name: str) -> DataFrame:
+        wh.overwrite(facts[name], "gold", name, partition_by=("date_key",), drop_first=True)
+        return record_statistics(spark, wh.qualified("gold", name))
+
+    analysed = pipeline.in_parallel({name: (lambda n=name: store_and_analyse(n)) for name in facts})
+    return pipeline.union_all(list(analysed.values()))
 
 
 def audit_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,8 +361,3 @@ def audit_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     pipeline.gold_facts(m, wh).collect()
     return pipeline.audit_tables(wh, {"silver": SILVER_TABLES, "gold": DIMENSION_TABLES + FACT_TABLES})
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "annotations", "dt", "DataFrame", "SparkSession", "cleanse", "kpis", "pipeline", "planning", "quality",
-    "reports", "Warehouse", "WarehouseModel", "parquet_folder", "DEFAULT_AS_OF", "DIMENSION_TABLES",
-    "FACT_TABLES", "SILVER_TABLES", "record_statistics", "model_for"}]

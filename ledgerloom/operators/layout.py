@@ -35,9 +35,12 @@ def z_value(parts: Sequence[Column], bits: int) -> Column:
 
 def clustered(df: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ("date_key",)) -> DataFrame:
     """Rows range-partitioned on (partition columns, Z-value of ``keys``) and
-    sorted within partitions, ready for a partitioned write: each task writes
-    few, large files covering narrow key ranges, and adaptive execution
-    merges small partitions so the files come out compacted."""
+    sorted within partitions, ready for a partitioned write.  Each task holds
+    one contiguous range, so it writes one file per partition value in that
+    range, and the files cover narrow ranges of the clustering keys.  The
+    range count is the session's shuffle partition count, which is sized to
+    the cluster."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = _Z_VALUE_BITS // len(keys)
     normalised = {f"_z{i}": _normalised(df, k, bits) for i, k in enumerate(keys)}
     with_parts = df.withColumns(normalised)
@@ -45,7 +48,7 @@ def clustered(df: DataFrame, keys: Sequence[str], partition_by: Sequence[str] =
     return (
         with_parts.withColumn("_z", z_value([F.col(c) for c in normalised], bits))
         .drop(*normalised)
-        .repartitionByRange(*order)
+        .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
         .drop("_z")
     )

@@ -11,7 +11,8 @@ failed layer and leaves the same stored tables.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +43,18 @@ DIMENSION_KEYS = {
     "dim_customer_product": "customer_product_key", "dim_location_product": "location_product_key",
 }
 
+# Dimensions that look members up in other dimensions; they are built after
+# the others are stored.
+DEPENDENT_DIMENSIONS = ("dim_storage", "dim_customer_product", "dim_location_product")
+# Independent table writes submitted at once.  Spark runs jobs from separate
+# threads concurrently, which overlaps the per-file work of partitioned
+# writes and the small jobs of the surrogate-key layouts.
+PARALLEL_WRITES = 4
+
 LAYER_ORDER = ("bronze", "silver", "gold_dimensions", "gold_facts", "gold_quality", "kpis")
 
 
-def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -62,30 +71,46 @@ def silver_cleanse(raw: TableSource, warehouse: Warehouse) -> DataFrame:
     return warehouse.overwrite(counts, "silver", "check_row_counts")
 
 
+def in_parallel(tasks: dict[str, Callable[[], DataFrame]], workers: int = PARALLEL_WRITES) -> dict[str, DataFrame]:
+    """Runs independent write jobs from a small thread pool; results keep the
+    order of ``tasks``."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def gold_dimensions(model: WarehouseModel, warehouse: Warehouse) -> DataFrame:
     """Builds and stores every dimension and bridge of ``model``; returns per
-    dimension its rows and greatest key.  Afterwards the model looks members
-    up in the stored copies."""
+    dimension its rows and greatest key.  Independent dimensions are built
+    together; the ones that look up other dimensions follow, reading the
+    stored copies."""
     stored = {}
-    for name in DIMENSION_TABLES:
-        stored[name] = warehouse.overwrite(model.dimension(name), "gold", name)
-        setattr(model, name, stored[name])
-    return _union_all([
-        df.agg(F.count(F.lit(1)).alias("row_count"), F.max(DIMENSION_KEYS[name]).cast("long").alias("max_key"))
+    for wave in ([n for n in DIMENSION_TABLES if n not in DEPENDENT_DIMENSIONS], list(DEPENDENT_DIMENSIONS)):
+        built = in_parallel({
+            name: (lambda n=name: warehouse.overwrite(model.dimension(n), "gold", n)) for name in wave
+        })
+        for name, df in built.items():
+            setattr(model, name, df)
+        stored.update(built)
+    return union_all([
+        stored[name].agg(F.count(F.lit(1)).alias("row_count"), F.max(DIMENSION_KEYS[name]).cast("long").alias("max_key"))
         .select(F.lit(name).alias("dimension_name"), "row_count", "max_key")
-        for name, df in stored.items()
+        for name in DIMENSION_TABLES
     ])
 
 
 def gold_facts(model: WarehouseModel, warehouse: Warehouse) -> DataFrame:
     """Drops and rewrites every fact of ``model``, partitioned by
-    ``date_key``; returns per fact its rows and distinct date keys."""
-    stored = {}
-    for name in FACT_TABLES:
-        stored[name] = warehouse.overwrite(model.fact(name), "gold", name, partition_by=("date_key",),
-                                           drop_first=True)
-        setattr(model, name, stored[name])
-    return _union_all([
+    ``date_key`` (facts are written concurrently); returns per fact its rows
+    and distinct date keys."""
+    frames = {name: model.fact(name) for name in FACT_TABLES}
+    stored = in_parallel({
+        name: (lambda n=name: warehouse.overwrite(frames[n], "gold", n, partition_by=("date_key",), drop_first=True))
+        for name in FACT_TABLES
+    })
+    for name, df in stored.items():
+        setattr(model, name, df)
+    return union_all([
         df.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("date_key").alias("date_keys"))
         .select(F.lit(name).alias("fact_name"), "row_count", "date_keys")
         for name, df in stored.items()
@@ -137,17 +162,20 @@ def cluster_fact(warehouse: Warehouse, name: str, keys: Sequence[str],
 
 def gold_layout_maintenance(warehouse: Warehouse, cluster_keys: dict[str, Sequence[str]] = CLUSTER_KEYS,
                             analysed: Sequence[str] = ANALYSED_FACTS) -> DataFrame:
-    """Clusters facts on their main keys and records statistics; returns per
-    clustered fact the rows before and after and whether statistics were
-    recorded."""
+    """Clusters facts on their main keys (concurrently) and records
+    statistics; returns per clustered fact the rows before and after and
+    whether statistics were recorded."""
     spark = warehouse.spark
-    results = []
-    for name, keys in cluster_keys.items():
+
+    def maintain(name: str):
         before = warehouse.read("gold", name).count()
-        after_df = cluster_fact(warehouse, name, keys)
+        after = cluster_fact(warehouse, name, cluster_keys[name]).count()
         if name in analysed:
             table_statistics(spark, warehouse.qualified("gold", name)).collect()
-        results.append((name, before, after_df.count(), name in analysed))
+        return name, before, after, name in analysed
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        results = list(pool.map(maintain, cluster_keys))
     return spark.createDataFrame(
         results, "fact_name string, rows_before bigint, rows_after bigint, statistics_recorded boolean")
 
@@ -172,7 +200,7 @@ def audit_tables(warehouse: Warehouse, tables: dict[str, Sequence[str]]) -> Data
                              *[F.count_if(F.col(c.name).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])
             frames.append(counted.select(F.lit(name).alias("table_name"), "row_count", F.inline(per_column)).select(
                 "table_name", "column_name", "data_type", "is_partition", "row_count", "null_count"))
-    return warehouse.overwrite(_union_all(frames), "gold", "audit_tables")
+    return warehouse.overwrite(union_all(frames), "gold", "audit_tables")
 
 
 def stored_dashboard(warehouse: Warehouse) -> DataFrame:
