@@ -169,19 +169,19 @@ def actual_vs_forecast_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def fca_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consensus and planning accuracy per material."""
     m = model_for(spark, source_dir)
-    return kpis.fca_by(m.cells, m.last_actual_month, "material")
+    return kpis.fca_by(m.cells, kpis.horizon_of(m.cells), "material")
 
 
 def fca_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consensus and planning accuracy per market."""
     m = model_for(spark, source_dir)
-    return kpis.fca_by(m.cells, m.last_actual_month, "market")
+    return kpis.fca_by(m.cells, kpis.horizon_of(m.cells), "market")
 
 
 def variance_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly variance of actuals against consensus."""
     m = model_for(spark, source_dir)
-    return kpis.variance_trend(m.monthly, m.last_actual_month)
+    return kpis.variance_trend(m.monthly, kpis.horizon_of(m.monthly))
 
 
 def ibp_vs_consensus(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,13 +213,13 @@ def sliced_measure(spark: SparkSession, source_dir: str) -> DataFrame:
 def drill_down(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actuals and consensus accuracy down year, quarter and month."""
     m = model_for(spark, source_dir)
-    return kpis.drill_down(m.cells, m.last_actual_month)
+    return kpis.drill_down(m.cells, kpis.horizon_of(m.cells))
 
 
 def forecast_kpi_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline forecast KPIs per month plus an overall row."""
     m = model_for(spark, source_dir)
-    return kpis.forecast_kpi_dashboard(m.monthly_with_lags, m.last_actual_month)
+    return kpis.forecast_kpi_dashboard(m.monthly_with_lags, kpis.horizon_of(m.monthly_with_lags))
 
 
 # -- planning transformations ---------------------------------------------

@@ -206,7 +206,7 @@ def audit_tables(warehouse: Warehouse, tables: dict[str, Sequence[str]]) -> Data
 def stored_dashboard(warehouse: Warehouse) -> DataFrame:
     """The headline forecast KPIs computed from the stored cleansed layer."""
     model = stored_model(warehouse)
-    return kpis.forecast_kpi_dashboard(model.monthly_with_lags, model.last_actual_month)
+    return kpis.forecast_kpi_dashboard(model.monthly_with_lags, kpis.horizon_of(model.monthly_with_lags))
 
 
 def run_warehouse(spark: SparkSession, landing_folders: Sequence[str], warehouse: Warehouse,
