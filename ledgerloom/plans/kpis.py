@@ -95,15 +95,6 @@ def horizon(actuals: DataFrame) -> Column:
     return actuals.select(F.max("period_date")).scalar()
 
 
-def horizon_of(aggregate: DataFrame) -> Column:
-    """The latest month with actuals, read from a cell or monthly aggregate
-    the query already computes (``in_actuals`` or ``actual_cells``), so the
-    scalar subquery reuses its shuffles instead of cleaning the actuals
-    again."""
-    flag = "actual_cells" if "actual_cells" in aggregate.columns else "in_actuals"
-    return aggregate.filter(F.col(flag) > 0).select(F.max("period_date")).scalar()
-
-
 def monthly_measures(cells: DataFrame, lags: Sequence[int] = ()) -> DataFrame:
     """Per month: sums of A, C, I, B, absolute errors of C and I and, per
     lag, the absolute error against that vintage and its cell count."""

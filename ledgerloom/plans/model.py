@@ -222,6 +222,10 @@ class WarehouseModel:
     def monthly_with_lags(self) -> DataFrame:
         return kpis.monthly_measures(self.cells_with_lags, KPI_LAGS)
 
+    @property
+    def last_actual_month(self):
+        return kpis.horizon(self.clean_demand_actual)
+
 
 SILVER_TABLES = tuple(cleanse.SILVER_BUILDERS)
 DIMENSION_TABLES = ("dim_date", "dim_product", "dim_location", "dim_storage", "dim_supplier", "dim_currency",
