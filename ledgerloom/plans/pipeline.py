@@ -65,8 +65,8 @@ def silver_cleanse(raw: TableSource, warehouse: Warehouse) -> DataFrame:
     """Builds and stores every cleansed table, then stores and returns their
     row counts computed on the stored tables."""
     model = WarehouseModel(raw)
-    for name in SILVER_TABLES:
-        warehouse.overwrite(model.silver_table(name), "silver", name)
+    frames = {name: model.silver_table(name) for name in SILVER_TABLES}
+    in_parallel({name: (lambda n=name: warehouse.overwrite(frames[n], "silver", n)) for name in SILVER_TABLES})
     counts = quality.check_row_counts({n: warehouse.read("silver", n) for n in SILVER_TABLES})
     return warehouse.overwrite(counts, "silver", "check_row_counts")
 

@@ -8,6 +8,7 @@ to the session's warehouse directory, which on a cluster is shared storage.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ class Warehouse:
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         self.prefix = prefix
         self._ready: set[str] = set()
+        self._lock = threading.Lock()
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -43,7 +45,12 @@ class Warehouse:
         return f"{self.root}/{self.database(layer)}/{name}"
 
     def ensure_layer(self, layer: str) -> None:
-        """Creates the layer's database if absent."""
+        """Creates the layer's database if absent (safe to call from several
+        threads)."""
+        with self._lock:
+            self._create_layer(layer)
+
+    def _create_layer(self, layer: str) -> None:
         if layer not in self._ready:
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
