@@ -117,6 +117,12 @@ def inventory_value_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.inventory_value_by_plant(m.fact_inventory, m.dim_location, m.dim_product)
 
 
+def receipt_invoice_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Received and invoiced quantity per order item, signed by debit/credit."""
+    m = model_for(spark, source_dir)
+    return reports.receipt_invoice_balance(m.clean_po_item, cleanse.order_history_lines(m.raw("ekbe")))
+
+
 # -- KPIs -----------------------------------------------------------------
 
 def drill_across(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -148,6 +148,18 @@ def clean_po_header(ekko: DataFrame) -> DataFrame:
     )
 
 
+def order_history_lines(ekbe: DataFrame) -> DataFrame:
+    """Order history lines, one version per document line (fiscal year,
+    document, line) by the latest-load rule, with trimmed order and item
+    numbers and the quantity as a decimal."""
+    lines = latest_version(ekbe, {
+        "gjahr": trim_spaces("gjahr"), "belnr": trim_spaces("belnr"), "buzei": trim_spaces("buzei"),
+    })
+    return lines.withColumns({
+        "ebeln": trim_spaces("ebeln"), "ebelp": trim_spaces("ebelp"), "menge": to_decimal("menge"),
+    })
+
+
 def po_delivery_rollup(ekbe: DataFrame) -> DataFrame:
     """Delivered quantity per order item over its whole order history.
 
@@ -156,15 +168,8 @@ def po_delivery_rollup(ekbe: DataFrame) -> DataFrame:
     movement type or debit/credit sign says (receipts, reversals and invoices
     all add).  Unparsable quantities are skipped.
     """
-    lines = latest_version(ekbe, {
-        "gjahr": trim_spaces("gjahr"), "belnr": trim_spaces("belnr"), "buzei": trim_spaces("buzei"),
-    })
     return (
-        lines.select(
-            trim_spaces("ebeln").alias("ebeln"),
-            trim_spaces("ebelp").alias("ebelp"),
-            to_decimal("menge").alias("menge"),
-        )
+        order_history_lines(ekbe).select("ebeln", "ebelp", "menge")
         .groupBy("ebeln", "ebelp")
         .agg(
             F.sum("menge").cast("decimal(38,4)").alias("delivered_qty"),

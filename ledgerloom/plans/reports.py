@@ -56,3 +56,38 @@ def inventory_value_by_plant(fact_inventory: DataFrame, dim_location: DataFrame,
         F.sum("total_stock_value").cast(TOTAL).alias("total_stock_value"),
         F.sum("unpriced_rows").cast("long").alias("unpriced_rows"),
     )
+
+
+def receipt_invoice_balance(clean_po_item: DataFrame, order_history_lines: DataFrame) -> DataFrame:
+    """Goods received and invoiced per order item, signed by the history
+    line's debit/credit indicator (``S`` adds, ``H`` subtracts, so reversals
+    cancel receipts), with what is still to be received and still to be
+    invoiced.  One row per cleansed order item; items without history show
+    zeros.  ``order_history_lines`` are the history lines after the
+    latest-load rule, with trimmed order and item numbers."""
+    signed = F.when(F.col("shkzg") == "H", -F.col("qty")).otherwise(F.col("qty"))
+    per_item = (
+        order_history_lines.select("ebeln", "ebelp", "vgabe", "shkzg", F.col("menge").alias("qty"))
+        .groupBy("ebeln", "ebelp")
+        .agg(
+            F.sum(F.when(F.col("vgabe") == "1", signed)).alias("received"),
+            F.sum(F.when(F.col("vgabe") == "2", signed)).alias("invoiced"),
+            F.count_if(F.col("vgabe") == "1").alias("receipt_lines"),
+            F.count_if(F.col("vgabe") == "2").alias("invoice_lines"),
+        )
+    )
+    items = clean_po_item.select("ebeln", "ebelp", F.coalesce("menge", F.lit(0).cast("decimal(18,4)")).alias("ordered"))
+    joined = items.join(per_item, ["ebeln", "ebelp"], "left")
+    zero = F.lit(0).cast(TOTAL)
+    received = F.coalesce(F.col("received").cast(TOTAL), zero)
+    invoiced = F.coalesce(F.col("invoiced").cast(TOTAL), zero)
+    return joined.select(
+        "ebeln", "ebelp",
+        F.col("ordered").cast(TOTAL).alias("ordered_qty"),
+        received.alias("received_qty"),
+        invoiced.alias("invoiced_qty"),
+        (F.col("ordered") - received).cast(TOTAL).alias("open_receipt_qty"),
+        (received - invoiced).cast(TOTAL).alias("uninvoiced_qty"),
+        F.coalesce("receipt_lines", F.lit(0)).cast("long").alias("receipt_lines"),
+        F.coalesce("invoice_lines", F.lit(0)).cast("long").alias("invoice_lines"),
+    )

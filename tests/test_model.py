@@ -243,3 +243,21 @@ def test_unmatched_keys_can_stay_null(spark):
     facts_df = spark.createDataFrame([("A",), ("B",)], "code string")
     got = sorted((r.code, r.k) for r in lookup_key(facts_df, dim, {"code": "code"}, "k", unmatched="null").collect())
     assert got == [("A", 1), ("B", None)]
+
+
+def test_receipts_and_invoices_are_signed(spark):
+    from ledgerloom.plans.cleanse import order_history_lines
+    from ledgerloom.plans.reports import receipt_invoice_balance
+    cols = "ebeln string, ebelp string, vgabe string, gjahr string, belnr string, buzei string, shkzg string, menge string, ingestion_ts timestamp"
+    ekbe = spark.createDataFrame([
+        ("45", "10", "1", "2024", "5001", "1", "S", "10.000", TS),
+        ("45", "10", "1", "2024", "5002", "1", "H", "4.000", TS),    # reversal of part of the receipt
+        ("45", "10", "2", "2024", "6001", "1", "S", "6.000", TS),
+        ("45", "10", "2", "2024", "6001", "1", "S", "6.000", TS),    # the same line loaded twice
+    ], cols)
+    items = spark.createDataFrame([("45", "10", Dec(8)), ("46", "10", Dec(3))], "ebeln string, ebelp string, menge decimal(18,4)")
+    got = {r.ebeln: r for r in receipt_invoice_balance(items, order_history_lines(ekbe)).collect()}
+    a, b = got["45"], got["46"]
+    assert (a.received_qty, a.invoiced_qty, a.open_receipt_qty, a.uninvoiced_qty) == (Dec(6), Dec(6), Dec(2), Dec(0))
+    assert (a.receipt_lines, a.invoice_lines) == (2, 1)
+    assert (b.received_qty, b.open_receipt_qty, b.receipt_lines) == (Dec(0), Dec(3), 0)
