@@ -46,6 +46,12 @@ def fiscal_period_end(year: Column | str, period: Column | str) -> Column:
     return F.when(p.between(1, 12), F.last_day(F.make_date(y, p, F.lit(1))))
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    seconds = F.unix_seconds(_col(c))
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+
+
 def month_index(c: Column | str) -> Column:
     """Months since year 0, so that consecutive calendar months differ by 1."""
     d = _col(c)

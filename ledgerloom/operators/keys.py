@@ -69,9 +69,9 @@ def lookup_key(df: DataFrame, dim: DataFrame, on: Mapping[str, str], dim_key: st
     """Lookup rule: maps natural-key columns of ``df`` (keys of ``on``) to the
     surrogate key ``dim_key`` of the dimension row whose columns (values of
     ``on``) are equal.  NULL or unmatched natural keys give -1, or NULL with
-    ``unmatched="null"`` (the modelled notebooks' result, which had no
-    unknown rows).  The row count of ``df`` is unchanged because dimension
-    members are unique."""
+    ``unmatched="null"`` (for a model whose dimensions carry no unknown
+    rows).  The row count of ``df`` is unchanged because dimension members
+    are unique."""
     out = alias or dim_key
     tmp = {f: f"_lk_{out}_{i}" for i, f in enumerate(on)}
     side = dim.filter(F.col(dim_key) != UNKNOWN_KEY).select(

@@ -24,6 +24,7 @@ from ledgerloom.functions.cleaning import (
     to_int,
     trim_spaces,
 )
+from ledgerloom.functions.calendar import utc_date
 from ledgerloom.operators.dedupe import LOAD_TS, latest_version
 
 SNAPSHOT_LAGS = tuple(range(1, 13))
@@ -342,7 +343,7 @@ def clean_material_ledger_price(mbew: DataFrame) -> DataFrame:
     valuation area and period, where the period is the month of the load
     that delivered the valuation.  Within a period the latest-load rule picks
     the row; the variance is actual minus standard per unit."""
-    period = F.date_format(F.col("ingestion_ts"), "yyyyMM")
+    period = F.date_format(utc_date("ingestion_ts"), "yyyyMM")
     rows = latest_version(mbew, {
         "matnr": pad_material("matnr"), "bwkey": trim_spaces("bwkey"), "period": period,
     })
@@ -350,7 +351,7 @@ def clean_material_ledger_price(mbew: DataFrame) -> DataFrame:
         pad_material("matnr").alias("matnr"),
         trim_spaces("bwkey").alias("bwkey"),
         period.alias("period"),
-        F.trunc(F.col("ingestion_ts"), "month").alias("period_date"),
+        F.trunc(utc_date("ingestion_ts"), "month").alias("period_date"),
         to_decimal("stprs").alias("stprs"),
         to_decimal("verpr").alias("verpr"),
         to_decimal("peinh").alias("peinh"),

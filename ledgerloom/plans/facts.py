@@ -38,8 +38,8 @@ def fact_inventory(clean_stock: DataFrame, clean_batch_stock: DataFrame, clean_v
     (a material in both counts twice), valued at the unit cost of its
     material in the valuation area equal to the plant.
 
-    ``valuation_on="material"`` matches prices on the material alone, as the
-    modelled notebooks did; a material priced in several valuation areas
+    ``valuation_on="material"`` matches prices on the material alone,
+    ignoring the valuation area; a material priced in several valuation areas
     then yields one stock row per price."""
     plain = clean_stock.select(
         "matnr", "werks", "lgort", F.lit(None).cast("string").alias("charg"),

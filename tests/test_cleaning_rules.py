@@ -70,3 +70,13 @@ def test_unit_cost_divides_by_price_unit(spark):
                                "p decimal(18,4), u decimal(18,4)")
     got = [r[0] for r in df.select(effective_unit_cost(F.col("p"), F.col("u"))).collect()]
     assert got == [Decimal("2.500000"), None, None]
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    from ledgerloom.functions.calendar import utc_date
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 2, 0),)], "ts timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert df.select(utc_date("ts")).first()[0] == dt.date(2024, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
