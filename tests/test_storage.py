@@ -123,3 +123,14 @@ def test_quality_checks_and_audit(spark, built):
     assert rows[("fact_demand_actual", "date_key")].is_partition
     assert rows[("dim_customer", "customer_key")].data_type == "bigint"
     assert rows[("dim_customer", "customer_id")].null_count == 0
+
+
+def test_full_run_resumes_from_a_layer(spark, sample_dir, scratch):
+    folders = _land(spark, sample_dir, f"{scratch}/landing")
+    wh = Warehouse(spark, root=f"{scratch}/wh", prefix="t3_")
+    full = sorted(map(tuple, pipeline.run_warehouse(spark, folders, wh, LOAD).collect()), key=repr)
+    facts_before = wh.read("gold", "fact_purchase_order").count()
+    resumed = sorted(map(tuple, pipeline.run_warehouse(spark, folders, wh, LOAD, start_at="gold_facts").collect()), key=repr)
+    assert resumed == full and len(full) > 1
+    assert wh.read("gold", "fact_purchase_order").count() == facts_before
+    assert wh.read("gold", "quality_checks").count() == 10
