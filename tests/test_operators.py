@@ -80,3 +80,11 @@ def test_lookup_keeps_rows_and_maps_unmatched_to_unknown(spark):
     facts = spark.createDataFrame([("A",), ("C",), (None,), ("A",), ("UNKNOWN",)], "code string")
     got = sorted((r.code or "", r.k) for r in lookup_key(facts, dim, {"code": "code"}, "k").collect())
     assert got == [("", -1), ("A", 1), ("A", 1), ("C", -1), ("UNKNOWN", -1)]
+
+
+def test_empty_members_give_only_the_unknown_row(spark):
+    from ledgerloom.plans.dimensions import dim_customer
+    empty = spark.createDataFrame([], "market string")
+    assert dense_rank_keys(empty, ["market"], "k").count() == 0
+    rows = dim_customer(empty).collect()
+    assert [(r.customer_key, r.customer_id) for r in rows] == [(-1, "UNKNOWN")]
