@@ -8,9 +8,8 @@ window, while neighbouring windows mostly share theirs.
 
 1. The items give a table of windows with their fingerprints.
 2. One pass over the documents looks its fingerprints up in a bit table made
-   from those of the items.  The bit table has at most ``MAX_FILTER_BITS``
-   bits, however many items there are, so it can go to every task.  It may let
-   a foreign window pass, but never loses one.
+   from those of the items, whose size is bounded.  It may let a foreign
+   window pass, but never loses one.
 3. Each hit is extended to its full window and joined with the items' windows.
 """
 
@@ -24,12 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import words as W
+from ledgerloom.llm.bits import BitTable
 from ledgerloom.llm.scratch import stored
 
 WINDOW = 10
 GRAM = 5
-MIN_FILTER_BITS = 1 << 20
-MAX_FILTER_BITS = 1 << 26
 
 
 def _windows(words: W.Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,21 +83,6 @@ def item_windows(items: DataFrame, id_column: str = "item_id", text_column: str
     return source.mapInArrow(run, f"item {kind}, length int, hash bigint, mark bigint")
 
 
-def _bit_table(windows: DataFrame) -> np.ndarray:
-    """The items' fingerprints as a table of bits, of bounded size."""
-    n = windows.agg(F.approx_count_distinct("mark")).first()[0]
-    bits = MIN_FILTER_BITS
-    while bits < 64 * n and bits < MAX_FILTER_BITS:
-        bits *= 2
-    slots = windows.select(F.shiftrightunsigned("mark", 64 - (bits.bit_length() - 1)).alias("slot"))
-    cells = slots.selectExpr("shiftright(slot, 3) AS cell", "shiftleft(1, CAST(slot % 8 AS INT)) AS bit")
-    table = np.zeros(bits // 8, np.uint8)
-    # At most one small row for each byte of the table.
-    for cell, byte in cells.groupBy("cell").agg(F.bit_or("bit")).toLocalIterator():
-        table[cell] = byte
-    return table
-
-
 def _listed(values: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]], n_rows: int) -> pa.Array:
     """(row, start, length, hash) parts as one list of structs per row."""
     rows, starts, lengths, hashes = (np.concatenate(x) for x in zip(*values))
@@ -123,16 +106,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_
     words but is not listed.  Other columns are not read.
     """
     windows = stored(item_windows(items, item_id_column, item_text_column), "item-windows")
-    table = _bit_table(windows)
-    shift = np.uint64(64 - ((len(table) * 8).bit_length() - 1))
+    known = BitTable(windows, "mark")
     lengths = sorted(r[0] for r in windows.select("length").distinct().collect())  # 1 to WINDOW
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
 
-    def passes(marks: np.ndarray) -> np.ndarray:
-        slots = (marks >> shift).astype(np.int64)
-        return (table[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in W.word_groups(batch.column("text"), W.ALPHANUMERIC):
@@ -142,7 +120,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_
                 found = [(np.arange(n), np.zeros(n, np.int64), np.zeros(n, np.int64), keys)]
                 for length in lengths:
                     marks, everywhere, first = _windows(words, length)
-                    near = np.flatnonzero(passes(marks))
+                    near = np.flatnonzero(known.has(marks))
                     hashes = _window_hashes(everywhere if length == WINDOW else everywhere[near], first[near], length)
                     found.append((rows[first[near]], first[near] - words.bounds[rows[first[near]]],
                                   np.full(len(near), length), hashes))

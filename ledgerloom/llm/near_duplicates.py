@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import words as W
+from ledgerloom.llm.bits import BitTable
 from ledgerloom.llm.graph import connected_components
 from ledgerloom.llm.scratch import stored
 
@@ -284,21 +285,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = stored(groups.join(sizes, "component").join(sets.select("set_key", "first_id"), F.col("node") == F.col("set_key"))
                      .select("set_key", "component", "n", F.col("first_id").alias("id")), "groups")
 
+    wanted = BitTable(members.select(F.xxhash64("id").alias("mark")), "mark")
+
     def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in W.word_groups(batch.column("text"), W.ALPHANUMERIC):
+            rows = batch.filter(pa.array(wanted.has(batch.column("mark").to_numpy())))
+            for words in W.word_groups(rows.column("text"), W.ALPHANUMERIC):
                 tokens, bounds = _token_sets(words, shingle_words)
-                rows = batch.slice(words.first_row, words.n_rows)
                 held = pa.Array.from_buffers(pa.binary(), words.n_rows, [
                     None, pa.py_buffer((bounds * 8).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(tokens))])
-                out = pa.RecordBatch.from_arrays(
-                    [rows.column("set_key"), rows.column("component"), rows.column("n"), held], ["set_key", "component", "n", "tokens"])
-                # An id may come with several texts; only the set looked for counts.
-                own = _binary(_set_keys(tokens, bounds))
-                yield out.filter(pa.array([x == y for x, y in zip(own.to_pylist(), rows.column("set_key").to_pylist())], pa.bool_()))
-
-    token_sets = source.join(members, "id").select("set_key", "component", "n", "text").mapInArrow(
-        tokens_of, "set_key binary, component binary, n bigint, tokens binary")
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("id").slice(words.first_row, words.n_rows), _binary(_set_keys(tokens, bounds)), held],
+                    ["id", "set_key", "tokens"])
+
+    kind = source.schema["id"].dataType.simpleString()
+    token_sets = source.select("id", "text", F.xxhash64("id").alias("mark")).mapInArrow(
+        tokens_of, f"id {kind}, set_key binary, tokens binary").join(members, ["id", "set_key"]).drop("id")
     if described.groupBy("id").count().where("count > 1 AND id IS NOT NULL").limit(1).count():
         token_sets = token_sets.dropDuplicates(["set_key"])
     exact = stored(_by_task(_in_blocks(token_sets, "component", bucket)).mapInArrow(
