@@ -24,14 +24,28 @@ def model_for(spark: SparkSession, source_dir: str, **kwargs) -> WarehouseModel:
     return WarehouseModel(parquet_folder(spark, source_dir), **kwargs)
 
 
+def storing_model(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> WarehouseModel:
+    """A model that stores each dimension on first use and goes on with the
+    stored one.  Spark then knows its true size and broadcasts small ones,
+    however large the tables they were derived from."""
+    model = model_for(spark, source_dir)
+
+    def stored(name: str) -> DataFrame:
+        kept = warehouse.overwrite(model.dimension(name), "gold", name)
+        setattr(model, name, kept)
+        return kept
+
+    return WarehouseModel(model.raw, dims=stored)
+
+
 # -- cleansed tables ------------------------------------------------------
 
 def _silver(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return model_for(spark, source_dir).silver_table(name)
+        return Warehouse(spark).overwrite(model_for(spark, source_dir).silver_table(name), "silver", name)
 
     job.__name__ = name
-    job.__doc__ = f"The cleansed table {name}."
+    job.__doc__ = f"Stores the cleansed table {name} and returns it."
     return job
 
 
@@ -65,10 +79,10 @@ def clean_material_ledger_price(spark: SparkSession, source_dir: str) -> DataFra
 
 def _dimension(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return model_for(spark, source_dir).dimension(name)
+        return storing_model(spark, source_dir, Warehouse(spark)).dimension(name)
 
     job.__name__ = name
-    job.__doc__ = f"The dimension {name}, with surrogate keys and its unknown row."
+    job.__doc__ = f"Stores the dimension {name}, with surrogate keys and its unknown row, and returns it."
     return job
 
 
@@ -87,10 +101,12 @@ dim_location_product = _dimension("dim_location_product")
 
 def _fact(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return model_for(spark, source_dir).fact(name)
+        warehouse = Warehouse(spark)
+        fact = storing_model(spark, source_dir, warehouse).fact(name)
+        return warehouse.overwrite(fact, "gold", name, partition_by=("date_key",))
 
     job.__name__ = name
-    job.__doc__ = f"The fact {name}."
+    job.__doc__ = f"Stores the fact {name}, partitioned by date key, and returns it."
     return job
 
 
@@ -107,13 +123,13 @@ fact_demand_forecast_snapshot = _fact("fact_demand_forecast_snapshot")
 
 def open_po_by_supplier_currency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open order quantity and value per supplier and currency."""
-    m = model_for(spark, source_dir)
+    m = storing_model(spark, source_dir, Warehouse(spark))
     return reports.open_po_by_supplier_currency(m.fact_purchase_order, m.dim_supplier, m.dim_currency)
 
 
 def inventory_value_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current stock quantity and value per plant and material type."""
-    m = model_for(spark, source_dir)
+    m = storing_model(spark, source_dir, Warehouse(spark))
     return reports.inventory_value_by_plant(m.fact_inventory, m.dim_location, m.dim_product)
 
 
@@ -270,31 +286,31 @@ def _facts(m: WarehouseModel) -> Mapping[str, DataFrame]:
 
 def check_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows with missing or unknown required keys."""
-    m = model_for(spark, source_dir)
+    m = storing_model(spark, source_dir, Warehouse(spark))
     return quality.check_null_keys(_facts(m))
 
 
 def check_duplicate_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key groups with more than one fact row."""
-    m = model_for(spark, source_dir)
+    m = storing_model(spark, source_dir, Warehouse(spark))
     return quality.check_duplicate_grain(_facts(m))
 
 
 def check_negative_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Negative sales quantities and negative total stock."""
-    m = model_for(spark, source_dir)
+    m = storing_model(spark, source_dir, Warehouse(spark))
     return quality.check_negative_measures(_facts(m))
 
 
 def check_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actuals whose date key is missing from the calendar."""
-    m = model_for(spark, source_dir)
+    m = storing_model(spark, source_dir, Warehouse(spark))
     return quality.check_orphan_keys(m.fact_demand_actual, m.dim_date)
 
 
 def control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total quantity and revenue of the actuals fact."""
-    return quality.control_totals(model_for(spark, source_dir).fact_demand_actual)
+    return quality.control_totals(storing_model(spark, source_dir, Warehouse(spark)).fact_demand_actual)
 
 
 # -- stored layers --------------------------------------------------------
@@ -337,20 +353,21 @@ def gold_layout_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
 def cluster_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores the actuals fact, rewrites it clustered on product and
     customer, and returns the rows read back from the new copy."""
-    m, wh = model_for(spark, source_dir), Warehouse(spark)
-    fact = m.fact_demand_actual
-    wh.overwrite(fact, "gold", "fact_demand_actual", partition_by=("date_key",), drop_first=True)
+    wh = Warehouse(spark)
+    fact = storing_model(spark, source_dir, wh).fact_demand_actual
+    wh.overwrite(fact, "gold", "fact_demand_actual", partition_by=("date_key",))
     return pipeline.cluster_fact(wh, "fact_demand_actual", pipeline.CLUSTER_KEYS["fact_demand_actual"], fact.columns)
 
 
 def table_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores the three analysed facts, records their statistics and returns
     the recorded row counts."""
-    m, wh = model_for(spark, source_dir), Warehouse(spark)
+    wh = Warehouse(spark)
+    m = storing_model(spark, source_dir, wh)
     facts = {name: m.fact(name) for name in pipeline.ANALYSED_FACTS}
 
     def store_and_analyse(name: str) -> DataFrame:
-        wh.overwrite(facts[name], "gold", name, partition_by=("date_key",), drop_first=True)
+        wh.overwrite(facts[name], "gold", name, partition_by=("date_key",))
         return record_statistics(spark, wh.qualified("gold", name))
 
     analysed = pipeline.in_parallel({name: (lambda n=name: store_and_analyse(n)) for name in facts})

@@ -21,14 +21,16 @@ from ledgerloom.plans.dimensions import DEFAULT_AS_OF
 
 QTY = "decimal(18,4)"
 
+
 def stock_value(total_qty, unit_cost):
     """Quantity times unit cost rounded half up to 4 decimals, 0 when the
-    cost is missing.  Quantities and costs of ordinary size multiply exactly
-    in decimal(38,10) and are rounded once; larger ones fall back to Spark's
-    widened decimal product."""
-    exact = F.round(total_qty.try_cast("decimal(18,4)") * unit_cost.try_cast("decimal(19,6)"), 4)
-    wide = F.round(total_qty * unit_cost, 4)
-    return F.coalesce(exact.cast("decimal(38,4)"), wide.cast("decimal(38,4)"), F.lit(0).cast("decimal(38,4)"))
+    cost is missing.  The whole and the fractional part of the cost are
+    multiplied apart: neither product outgrows Spark's decimals, and only the
+    second has digits to round."""
+    whole = F.when(unit_cost < 0, F.ceil(unit_cost)).otherwise(F.floor(unit_cost)).cast("decimal(18,0)")
+    part = (unit_cost - whole).cast("decimal(10,10)")
+    value = total_qty.cast("decimal(20,4)") * whole + F.round(total_qty.cast("decimal(20,4)") * part, 4)
+    return F.coalesce(value.cast("decimal(38,4)"), F.lit(0).cast("decimal(38,4)"))
 
 
 def fact_inventory(clean_stock: DataFrame, clean_batch_stock: DataFrame, clean_valuation: DataFrame,

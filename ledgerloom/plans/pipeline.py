@@ -100,12 +100,12 @@ def gold_dimensions(model: WarehouseModel, warehouse: Warehouse) -> DataFrame:
 
 
 def gold_facts(model: WarehouseModel, warehouse: Warehouse) -> DataFrame:
-    """Drops and rewrites every fact of ``model``, partitioned by
+    """Rewrites every fact of ``model``, partitioned by
     ``date_key`` (facts are written concurrently); returns per fact its rows
     and distinct date keys."""
     frames = {name: model.fact(name) for name in FACT_TABLES}
     stored = in_parallel({
-        name: (lambda n=name: warehouse.overwrite(frames[n], "gold", n, partition_by=("date_key",), drop_first=True))
+        name: (lambda n=name: warehouse.overwrite(frames[n], "gold", n, partition_by=("date_key",)))
         for name in FACT_TABLES
     })
     for name, df in stored.items():
@@ -148,16 +148,13 @@ def gold_quality_checks(warehouse: Warehouse) -> DataFrame:
 
 def cluster_fact(warehouse: Warehouse, name: str, keys: Sequence[str],
                  columns: Sequence[str] | None = None) -> DataFrame:
-    """Rewrites a stored fact to a new folder with rows clustered on
-    ``keys`` inside each ``date_key`` partition, then points the table at the
-    new copy.  The old copy is left in place.  The result has ``columns`` in
-    that order (by default the stored table's)."""
+    """Rewrites a stored fact with rows clustered on ``keys`` inside each
+    ``date_key`` partition.  The result has ``columns`` in that order (by
+    default the stored table's)."""
     current = warehouse.read("gold", name)
     if columns:
         current = current.select(*columns)
-    target = warehouse.new_location("gold", name, "clustered")
-    clustered(current, keys).write.mode("errorifexists").partitionBy("date_key").parquet(target)
-    return warehouse.register("gold", name, target, partitioned=True, columns=current.columns)
+    return warehouse.overwrite(clustered(current, keys), "gold", name, partition_by=("date_key",), balance=False)
 
 
 def gold_layout_maintenance(warehouse: Warehouse, cluster_keys: dict[str, Sequence[str]] = CLUSTER_KEYS,

@@ -1,14 +1,18 @@
 """Warehouse layers in the session catalog.
 
-Each layer (raw, cleansed, gold) is a catalog database; every table is an
-external Parquet table at ``<root>/<layer>/<table>``, so a new session can
-replace it even when an earlier session left files there.  The root defaults
+Each layer (raw, cleansed, gold) is a catalog database.  Every write of a
+table goes to a new folder ``<root>/<layer>/<table>/build-<number>-<id>``, and
+then the catalog entry points there.  Files of earlier builds stay, so results
+and runs that still read them are not disturbed; they can be deleted once
+nothing reads them.  A session whose catalog does not know a table reads its
+newest complete build, so a run can go on in a new process.  The root defaults
 to the session's warehouse directory, which on a cluster is shared storage.
 """
 
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +22,20 @@ from ledgerloom.sources.raw import TableSource
 LAYERS = ("bronze", "silver", "gold")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+# Tables are replaced one at a time in a process, whose sessions share a catalog.
+_CATALOG_LOCK = threading.Lock()
+_TRACK_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+
+
+def _builds(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
+    """(name, complete) of the builds in a table's folder, oldest first."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("build-"))
+    done = lambda name: fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS"))
+    return [(name, done(name)) for name in names]
 
 
 class Warehouse:
@@ -32,8 +46,8 @@ class Warehouse:
         self.spark = spark
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         self.prefix = prefix
-        self._ready: set[str] = set()
-        self._lock = threading.Lock()
+        # What this object wrote, whatever other sessions do to the catalog.
+        self._written: dict[tuple[str, str], DataFrame] = {}
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -45,70 +59,56 @@ class Warehouse:
         return f"{self.root}/{self.database(layer)}/{name}"
 
     def ensure_layer(self, layer: str) -> None:
-        """Creates the layer's database if absent (safe to call from several
-        threads)."""
-        with self._lock:
-            self._create_layer(layer)
-
-    def _create_layer(self, layer: str) -> None:
-        if layer not in self._ready:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
-                f"LOCATION '{self.root}/{self.database(layer)}'"
-            )
-            self._ready.add(layer)
+        """Creates the layer's database if absent."""
+        with _CATALOG_LOCK:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{self.database(layer)}'")
 
     def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (),
-                  drop_first: bool = False) -> DataFrame:
-        """Replaces a table's data and schema and returns it read back.
-        ``drop_first`` drops the catalog entry before writing, as for facts
-        that are rebuilt whole."""
-        self.ensure_layer(layer)
-        table = self.qualified(layer, name)
-        if drop_first:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        if partition_by:
+                  balance: bool = True) -> DataFrame:
+        """Replaces a table's data and schema and returns it read back, with
+        the columns of ``df`` in order.  ``balance=False`` keeps the layout of
+        the rows as it is."""
+        builds = _builds(self.spark, self.path(layer, name))
+        number = int(builds[-1][0].split("-")[1]) + 1 if builds else 1
+        build = f"{self.path(layer, name)}/build-{number:08d}-{uuid.uuid4().hex[:8]}"
+        if partition_by and balance:
             # Adaptive execution sizes the output: small partition values share
             # a task and a hot value is split, so each value gets few files.
             df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.path(layer, name))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(table)
-        # Partition columns come back last; restore the writer's order.
-        return self.spark.table(table).select(*df.columns)
+        df.write.partitionBy(*partition_by).parquet(build)
+        self._point_at(layer, name, build)
+        # The types of partition columns are those of df, not guessed from paths.
+        stored = self.spark.read.schema(df.schema).parquet(build).select(*df.columns)
+        self._written[layer, name] = stored
+        return stored
+
+    def _point_at(self, layer: str, name: str, build: str) -> None:
+        self.ensure_layer(layer)
+        table = self.qualified(layer, name)
+        with _CATALOG_LOCK:
+            # Partitions are found in the folder, not listed in the catalog.
+            before = self.spark.conf.get(_TRACK_PARTITIONS)
+            self.spark.conf.set(_TRACK_PARTITIONS, "false")
+            try:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+                self.spark.catalog.createTable(table, path=build, source="parquet")
+            finally:
+                self.spark.conf.set(_TRACK_PARTITIONS, before)
 
     def read(self, layer: str, name: str) -> DataFrame:
+        """The table as this object wrote it, as the catalog has it, or else
+        its newest complete build."""
+        if (layer, name) in self._written:
+            return self._written[layer, name]
+        if not self.exists(layer, name):
+            complete = [build for build, done in _builds(self.spark, self.path(layer, name)) if done]
+            if not complete:
+                raise ValueError(f"{self.qualified(layer, name)} was never stored under {self.root}")
+            self._point_at(layer, name, f"{self.path(layer, name)}/{complete[-1]}")
         return self.spark.table(self.qualified(layer, name))
 
     def source(self, layer: str) -> TableSource:
         return lambda name: self.read(layer, name)
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database(layer))
-
-    def location(self, layer: str, name: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").filter(
-            "col_name = 'Location'").select("data_type").collect()
-        return rows[0][0] if rows else self.path(layer, name)
-
-    def new_location(self, layer: str, name: str, label: str) -> str:
-        """A folder next to the table's that does not exist yet."""
-        n = 1
-        while _path_exists(self.spark, f"{self.path(layer, name)}__{label}{n}"):
-            n += 1
-        return f"{self.path(layer, name)}__{label}{n}"
-
-    def register(self, layer: str, name: str, location: str, partitioned: bool,
-                 columns: Sequence[str] | None = None) -> DataFrame:
-        """Points the table at Parquet files already written to ``location``;
-        readers switch to them at once.  The old files stay where they are.
-        ``columns`` gives the column order of the returned frame."""
-        self.ensure_layer(layer)
-        table = self.qualified(layer, name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.catalog.createTable(table, path=location, source="parquet")
-        if partitioned:
-            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        stored = self.spark.table(table)
-        return stored.select(*columns) if columns else stored
+        return self.spark.catalog.tableExists(self.qualified(layer, name))

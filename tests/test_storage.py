@@ -134,3 +134,47 @@ def test_full_run_resumes_from_a_layer(spark, sample_dir, scratch):
     assert resumed == full and len(full) > 1
     assert wh.read("gold", "fact_purchase_order").count() == facts_before
     assert wh.read("gold", "quality_checks").count() == 10
+
+
+def test_earlier_results_outlive_a_rewrite(spark, scratch):
+    first, second = (Warehouse(spark, root=f"{scratch}/wh", prefix="t4_") for _ in range(2))
+    old = first.overwrite(spark.range(5), "gold", "numbers")
+    new = second.overwrite(spark.range(9), "gold", "numbers")
+    assert (old.count(), new.count(), first.read("gold", "numbers").count()) == (5, 9, 5)
+    assert spark.table("t4_gold.numbers").count() == 9
+
+
+def test_new_process_finds_stored_tables(spark, scratch):
+    wh = Warehouse(spark, root=f"{scratch}/wh", prefix="t5_")
+    wh.overwrite(spark.range(3), "silver", "numbers")
+    wh.overwrite(spark.range(4).selectExpr("id", "id % 2 AS date_key"), "silver", "numbers", partition_by=("date_key",))
+    os.makedirs(f"{scratch}/wh/t5_silver/numbers/build-00000009-stopped")
+    # The catalog of a new process does not know the table; its files are there.
+    spark.sql("DROP TABLE t5_silver.numbers")
+    again = Warehouse(spark, root=f"{scratch}/wh", prefix="t5_")
+    assert sorted(map(tuple, again.read("silver", "numbers").collect())) == [(0, 0), (1, 1), (2, 0), (3, 1)]
+    with pytest.raises(ValueError):
+        again.read("silver", "other")
+
+
+def test_jobs_store_what_they_return(spark, sample_dir):
+    from ledgerloom import jobs
+    fact = jobs.fact_purchase_order(spark, sample_dir)
+    stored = spark.table("gold.fact_purchase_order")
+    assert stored.select(fact.columns).exceptAll(fact).count() == 0 and stored.count() == fact.count() > 0
+    assert [c.name for c in spark.catalog.listColumns("gold.fact_purchase_order") if c.isPartition] == ["date_key"]
+    assert jobs.clean_stock(spark, sample_dir).count() == spark.table("silver.clean_stock").count() > 0
+
+
+def test_unreadable_extract_names_are_an_error(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    open(f"{scratch}/landing/_mara.csv", "w").close()
+    with pytest.raises(ValueError, match="_mara.csv"):
+        ingest_directories(spark, [f"{scratch}/landing"], Warehouse(spark, root=f"{scratch}/wh", prefix="t6_"), LOAD)
+
+
+def test_large_stock_values_are_rounded_once(spark):
+    from ledgerloom.plans.facts import stock_value
+    row = spark.sql("SELECT 100000000000049.9999BD AS q, 0.000001BD AS c, -2.50005BD AS n, 1.0BD AS one").select(
+        stock_value(F.col("q"), F.col("c")), stock_value(F.col("one"), F.col("n"))).first()
+    assert [str(v) for v in row] == ["100000000.0000", "-2.5001"]
