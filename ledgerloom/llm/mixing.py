@@ -22,7 +22,7 @@ from ledgerloom.llm.scratch import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents per slice, about.
-SLICE_ROWS = 50_000
+SLICE_ROWS = 5_000
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float], most_epochs: float) -> DataFrame:
