@@ -75,22 +75,30 @@ def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     pairs = {name: _pairs(text) for name, text in notices.items()}
     rare = sorted({p for known in pairs.values() for p in _rare_pairs(known, threshold)})
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    hinted = F.lit(False)
-    for pair in rare:
-        hinted = hinted | F.contains(F.col("normal"), F.lit(pair))
-    likely = source.withColumn("normal", _normal(F.col("text"))).where(hinted)
+
+    def hinted(normal: Column) -> Column:
+        found = F.lit(False)
+        for pair in rare:
+            found = found | F.contains(normal, F.lit(pair))
+        return found
+
+    # As the element of an array, a value used many times is made only once.
+    likely = source.where(F.exists(F.array(_normal(F.col("text"))), hinted))
     segments = likely.select("id", F.posexplode(F.split("text", r"\n|(?<=[.!?])\s+")).alias("segment", "notice"))
-    segments = segments.withColumn("pairs", _segment_pairs(F.split(_normal(F.col("notice")), " ")))
 
-    def scored(name: str, rank: int) -> Column:
+    def scored(own: Column, name: str, rank: int) -> Column:
         known = pairs[name]
-        n, reach = F.size("pairs"), (2 - threshold) / threshold
-        common = F.size(F.array_intersect("pairs", F.array(*[F.lit(p) for p in known])))
+        n, reach = F.size(own), (2 - threshold) / threshold
+        common = F.size(F.array_intersect(own, F.array(*[F.lit(p) for p in known])))
         near = n.between(math.ceil(len(known) / reach - 1e-9), math.floor(len(known) * reach + 1e-9))
         score = F.when(near, 2 * common / (n + len(known))).otherwise(0.0)
         return F.struct(score.alias("similarity"), F.lit(-rank).alias("rank"), F.lit(name).alias("licence"))
 
-    best = F.array_max(F.array(*[scored(name, i) for i, name in enumerate(pairs)]))
+    def most_similar(own: Column) -> Column:
+        return F.array_max(F.array(*[scored(own, name, i) for i, name in enumerate(pairs)]))
+
+    own_pairs = _segment_pairs(F.split(_normal(F.col("notice")), " "))
+    best = F.element_at(F.transform(F.array(own_pairs), most_similar), 1)
     return segments.withColumn("best", best).where(F.col("best.similarity") >= threshold).select(
         F.col("id").alias(id_column), "segment", "best.licence", "best.similarity", "notice")
 
