@@ -41,9 +41,9 @@ def calendar_attributes(c: Column | str) -> dict[str, Column]:
 
 def fiscal_period_end(year: Column | str, period: Column | str) -> Column:
     """Last day of a fiscal period read as a calendar month; periods outside
-    1..12 give NULL."""
+    1..12 and years outside 1..9999 give NULL."""
     y, p = _col(year).cast("int"), _col(period).cast("int")
-    return F.when(p.between(1, 12), F.last_day(F.make_date(y, p, F.lit(1))))
+    return F.when(p.between(1, 12) & y.between(1, 9999), F.last_day(F.make_date(y, p, F.lit(1))))
 
 
 def utc_date(c: Column | str) -> Column:

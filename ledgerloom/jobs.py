@@ -9,12 +9,12 @@ read back.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.layout import table_statistics as record_statistics
-from ledgerloom.plans import cleanse, kpis, pipeline, planning, quality, reports
+from ledgerloom.plans import cleanse, facts, kpis, pipeline, planning, quality, rejects, reports
 from ledgerloom.plans.model import DIMENSION_TABLES, FACT_TABLES, SILVER_TABLES, WarehouseModel
 from ledgerloom.sources.catalog import Warehouse
 from ledgerloom.sources.raw import parquet_folder
@@ -119,6 +119,23 @@ fact_batch_release_internal = _fact("fact_batch_release_internal")
 fact_demand_forecast_snapshot = _fact("fact_demand_forecast_snapshot")
 
 
+def inventory_month_end_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the cleansed stock and valuation histories and the month-end
+    stock fact built from them, and returns the fact."""
+    wh, raw = Warehouse(spark), parquet_folder(spark, source_dir)
+    histories = pipeline.in_parallel({
+        "clean_stock_history": lambda: wh.overwrite(cleanse.clean_stock_history(raw("mardh")), "silver", "clean_stock_history"),
+        "clean_batch_stock_history": lambda: wh.overwrite(
+            cleanse.clean_batch_stock_history(raw("mchbh")), "silver", "clean_batch_stock_history"),
+        "clean_valuation_history": lambda: wh.overwrite(
+            cleanse.clean_valuation_history(raw("mbewh")), "silver", "clean_valuation_history"),
+    })
+    m = storing_model(spark, source_dir, wh)
+    fact = facts.fact_inventory_month_end_stock(
+        *histories.values(), m.dim_product, m.dim_location, m.dim_storage, m.dim_batch)
+    return wh.overwrite(fact, "gold", "fact_inventory_month_end_stock", partition_by=("date_key",))
+
+
 # -- reports --------------------------------------------------------------
 
 def open_po_by_supplier_currency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,6 +156,26 @@ def receipt_invoice_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.receipt_invoice_balance(m.clean_po_item, cleanse.order_history_lines(m.raw("ekbe")))
 
 
+def supplier_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered quantity and lateness of receipts per supplier and month."""
+    m = model_for(spark, source_dir)
+    return reports.supplier_delivery_performance(
+        m.clean_po_item, m.clean_po_header, m.clean_material_plant, cleanse.order_history_lines(m.raw("ekbe")))
+
+
+def inspection_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Defect rate and days to decision per plant, month and usage decision."""
+    m = model_for(spark, source_dir)
+    return reports.inspection_quality_report(m.clean_inspection_lot, m.usage_decision_rollup)
+
+
+def stock_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock against safety stock and future demand per material."""
+    m = model_for(spark, source_dir)
+    return reports.stock_coverage(
+        m.clean_stock, m.clean_batch_stock, m.clean_material_plant, m.clean_demand_forecast, m.last_actual_month)
+
+
 # -- KPIs -----------------------------------------------------------------
 
 def drill_across(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -244,6 +281,14 @@ def forecast_kpi_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.forecast_kpi_dashboard(m.monthly_with_lags, m.last_actual_month)
 
 
+def forecast_kpis_by_material_group(spark: SparkSession, source_dir: str, years: Sequence[int] | None = None,
+                                    months: Sequence[int] | None = None) -> DataFrame:
+    """Headline forecast KPIs per material type and group, for all months
+    with actuals or only those of the given years and months."""
+    m = model_for(spark, source_dir)
+    return kpis.kpis_by_material_group(m.cells_with_lags, m.clean_material, m.last_actual_month, years, months)
+
+
 # -- planning transformations ---------------------------------------------
 
 def unpivot_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,6 +358,12 @@ def control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.control_totals(storing_model(spark, source_dir, Warehouse(spark)).fact_demand_actual)
 
 
+def cleansing_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores and returns the raw values that cleansing reads as NULL."""
+    return Warehouse(spark).overwrite(
+        rejects.cleansing_rejects(parquet_folder(spark, source_dir)), "silver", "cleansing_rejects")
+
+
 # -- stored layers --------------------------------------------------------
 
 def silver_cleanse(spark: SparkSession, source_dir: str) -> DataFrame:

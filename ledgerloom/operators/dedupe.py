@@ -30,8 +30,9 @@ def latest_version(df: DataFrame, keys: Mapping[str, Column],
     ``keys`` maps names to the cleaned key expressions over the raw columns.
     ``raw_columns`` are the columns used for ties and returned, by default all
     columns but the load timestamp, in table order.  The result holds the
-    winning row's raw columns (original names) and its load timestamp; the
-    caller derives cleaned columns from them, which reproduces the key.
+    winning row's raw columns and its load timestamp, but each key under its
+    name as cleaned, in place of a raw column of that name.  Filters on keys
+    thus reach the rows before the shuffle.
     """
     if raw_columns is None:
         raw_columns = [c for c in df.columns if c != ts_column]
@@ -40,13 +41,13 @@ def latest_version(df: DataFrame, keys: Mapping[str, Column],
         order_fields.append(F.col(name).isNull().alias(f"n{i}"))
         order_fields.append(F.col(name).alias(f"v{i}"))
     order_fields.append(F.col(ts_column).alias("ts"))
-    key_names = [f"_key{i}" for i in range(len(keys))]
+    key_names = {name: f"_key{i}" for i, name in enumerate(keys)}
     keyed = df.select(
-        *[expr.alias(k) for k, expr in zip(key_names, keys.values())],
+        *[expr.alias(key_names[name]) for name, expr in keys.items()],
         F.struct(*order_fields).alias("_pick"),
     )
-    best = keyed.groupBy(*key_names).agg(F.min("_pick").alias("_pick"))
-    return best.select(
-        *[F.col(f"_pick.v{i}").alias(name) for i, name in enumerate(raw_columns)],
-        F.col("_pick.ts").alias(ts_column),
-    )
+    best = keyed.groupBy(*key_names.values()).agg(F.min("_pick").alias("_pick"))
+    columns = {name: F.col(f"_pick.v{i}") for i, name in enumerate(raw_columns)}
+    columns |= {name: F.col(key) for name, key in key_names.items()}
+    columns[ts_column] = F.col("_pick.ts")
+    return best.select(*[value.alias(name) for name, value in columns.items()])

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Rows that one task clusters and writes, unless the caller says otherwise.
+ROWS_PER_RANGE = 5_000_000
 # Bits kept per clustering key in the interleaved (Z-order) value.
 _Z_VALUE_BITS = 63
 
@@ -33,24 +35,28 @@ def z_value(parts: Sequence[Column], bits: int) -> Column:
     return z
 
 
-def clustered(df: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ("date_key",)) -> DataFrame:
+def clustered(df: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ("date_key",),
+              rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Rows range-partitioned on (partition columns, Z-value of ``keys``) and
     sorted within partitions, ready for a partitioned write.  Each task holds
     one contiguous range, so it writes one file per partition value in that
-    range, and the files cover narrow ranges of the clustering keys.  The
-    range count is the session's shuffle partition count, which is sized to
-    the cluster."""
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    range, and the files cover narrow ranges of the clustering keys.
+
+    The number of ranges follows the row count of ``df``, which Spark reads
+    from the file footers of a stored table.  Rows equal in all keys, such as
+    those of unknown members, are spread by a hash of the whole row."""
+    sized = -(-df.count() // rows_per_range)
+    tasks = max(sized, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     bits = _Z_VALUE_BITS // len(keys)
     normalised = {f"_z{i}": _normalised(df, k, bits) for i, k in enumerate(keys)}
-    with_parts = df.withColumns(normalised)
-    order = [*partition_by, "_z"]
+    with_parts = df.withColumns({**normalised, "_spread": F.xxhash64(*df.columns)})
+    order = [*partition_by, "_z", "_spread"]
     return (
         with_parts.withColumn("_z", z_value([F.col(c) for c in normalised], bits))
         .drop(*normalised)
         .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
-        .drop("_z")
+        .drop("_z", "_spread")
     )
 
 

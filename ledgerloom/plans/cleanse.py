@@ -34,7 +34,7 @@ def clean_material(mara: DataFrame) -> DataFrame:
     """Material master, one row per padded material number."""
     rows = latest_version(mara, {"matnr": pad_material("matnr")})
     return rows.select(
-        pad_material("matnr").alias("matnr"),
+        "matnr",
         "mtart", "matkl", "meins",
         parse_compact_date("ersda").alias("ersda"),
         LOAD_TS,
@@ -46,8 +46,8 @@ def clean_material_plant(marc: DataFrame) -> DataFrame:
     batch-management flag (true exactly for ``X``)."""
     rows = latest_version(marc, {"matnr": pad_material("matnr"), "werks": trim_spaces("werks")})
     return rows.select(
-        pad_material("matnr").alias("matnr"),
-        trim_spaces("werks").alias("werks"),
+        "matnr",
+        "werks",
         to_int("plifz").alias("plifz"),
         to_int("webaz").alias("webaz"),
         to_decimal("eisbe").alias("eisbe"),
@@ -63,9 +63,9 @@ def clean_stock(mard: DataFrame) -> DataFrame:
         "matnr": pad_material("matnr"), "werks": trim_spaces("werks"), "lgort": trim_spaces("lgort"),
     })
     return rows.select(
-        pad_material("matnr").alias("matnr"),
-        trim_spaces("werks").alias("werks"),
-        trim_spaces("lgort").alias("lgort"),
+        "matnr",
+        "werks",
+        "lgort",
         to_decimal("labst").alias("labst"),
         to_decimal("insme").alias("insme"),
         to_decimal("speme").alias("speme"),
@@ -80,10 +80,10 @@ def clean_batch_stock(mchb: DataFrame) -> DataFrame:
         "lgort": trim_spaces("lgort"), "charg": trim_spaces("charg"),
     })
     return rows.select(
-        pad_material("matnr").alias("matnr"),
-        trim_spaces("werks").alias("werks"),
-        trim_spaces("lgort").alias("lgort"),
-        trim_spaces("charg").alias("charg"),
+        "matnr",
+        "werks",
+        "lgort",
+        "charg",
         to_decimal("clabs").alias("clabs"),
         to_decimal("cinsm").alias("cinsm"),
         to_decimal("cspem").alias("cspem"),
@@ -102,8 +102,8 @@ def clean_valuation(mbew: DataFrame) -> DataFrame:
     effective unit cost ``stprs / peinh``."""
     rows = latest_version(mbew, {"matnr": pad_material("matnr"), "bwkey": trim_spaces("bwkey")})
     typed = rows.select(
-        pad_material("matnr").alias("matnr"),
-        trim_spaces("bwkey").alias("bwkey"),
+        "matnr",
+        "bwkey",
         to_decimal("stprs").alias("stprs"),
         to_decimal("verpr").alias("verpr"),
         to_decimal("peinh").alias("peinh"),
@@ -121,8 +121,8 @@ def clean_po_item(ekpo: DataFrame) -> DataFrame:
     byte."""
     rows = latest_version(ekpo, {"ebeln": trim_spaces("ebeln"), "ebelp": trim_spaces("ebelp")})
     return rows.select(
-        trim_spaces("ebeln").alias("ebeln"),
-        trim_spaces("ebelp").alias("ebelp"),
+        "ebeln",
+        "ebelp",
         pad_material("matnr").alias("matnr"),
         "txz01",
         trim_spaces("werks").alias("werks"),
@@ -140,7 +140,7 @@ def clean_po_header(ekko: DataFrame) -> DataFrame:
     its case kept, order date parsed."""
     rows = latest_version(ekko, {"ebeln": trim_spaces("ebeln")})
     return rows.select(
-        trim_spaces("ebeln").alias("ebeln"),
+        "ebeln",
         "bukrs", "bsart",
         pad_supplier("lifnr").alias("lifnr"),
         trim_spaces("waers").alias("waers"),
@@ -188,9 +188,9 @@ def clean_demand_actual(demand_actual: DataFrame) -> DataFrame:
         "market": trim_spaces("market"),
     })
     return rows.select(
-        period_to_date("period").alias("period_date"),
-        pad_material("material").alias("material"),
-        trim_spaces("market").alias("market"),
+        "period_date",
+        "material",
+        "market",
         "period",
         to_decimal("actual_qty").alias("actual_qty"),
         to_decimal("net_actual_qty").alias("net_actual_qty"),
@@ -200,15 +200,10 @@ def clean_demand_actual(demand_actual: DataFrame) -> DataFrame:
 
 
 def latest_demand_forecast(demand_forecast: DataFrame) -> DataFrame:
-    """The raw forecast rows that survive the latest-load rule, with cleaned
-    key columns added (``period_date``; ``material`` padded and ``market``
-    trimmed replace the raw text).  All raw columns take part in ties."""
-    rows = latest_version(demand_forecast, {
-        "material": pad_material("material"),
-        "market": trim_spaces("market"),
-        "period_date": period_to_date("period"),
-    })
-    return rows.withColumns({
+    """The raw forecast rows that survive the latest-load rule, with the
+    cleaned keys ``period_date``, ``material`` (padded) and ``market``
+    (trimmed).  All raw columns take part in ties."""
+    return latest_version(demand_forecast, {
         "material": pad_material("material"),
         "market": trim_spaces("market"),
         "period_date": period_to_date("period"),
@@ -262,7 +257,7 @@ def clean_inspection_lot(qals: DataFrame) -> DataFrame:
     differs from ``01``."""
     rows = latest_version(qals, {"prueflos": trim_spaces("prueflos")})
     return rows.select(
-        trim_spaces("prueflos").alias("prueflos"),
+        "prueflos",
         "art",
         pad_material("matnr").alias("matnr"),
         trim_spaces("werk").alias("werk"),
@@ -315,26 +310,14 @@ SILVER_BUILDERS = {
 
 def clean_supplier_master(ekko: DataFrame) -> DataFrame:
     """Suppliers seen on order headers, described from the orders: how many,
-    first and last order date, company codes and currencies used.  The
-    extracts carry no supplier master (name, country, account group), so
-    those columns stay NULL until one is delivered."""
+    first and last order date, company codes and currencies used."""
     headers = clean_po_header(ekko).filter(F.col("lifnr").isNotNull())
-    return (
-        headers.groupBy(F.col("lifnr").alias("supplier_id"))
-        .agg(
-            F.count(F.lit(1)).alias("order_count"),
-            F.min("aedat").alias("first_order_date"),
-            F.max("aedat").alias("last_order_date"),
-            F.array_join(F.array_sort(F.collect_set("bukrs")), ",").alias("company_codes"),
-            F.array_join(F.array_sort(F.collect_set("waers")), ",").alias("currencies"),
-        )
-        .select(
-            "supplier_id",
-            F.lit(None).cast("string").alias("name"),
-            F.lit(None).cast("string").alias("country"),
-            F.lit(None).cast("string").alias("account_group"),
-            "order_count", "first_order_date", "last_order_date", "company_codes", "currencies",
-        )
+    return headers.groupBy(F.col("lifnr").alias("supplier_id")).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.min("aedat").alias("first_order_date"),
+        F.max("aedat").alias("last_order_date"),
+        F.array_join(F.array_sort(F.collect_set("bukrs")), ",").alias("company_codes"),
+        F.array_join(F.array_sort(F.collect_set("waers")), ",").alias("currencies"),
     )
 
 
@@ -348,9 +331,9 @@ def clean_material_ledger_price(mbew: DataFrame) -> DataFrame:
         "matnr": pad_material("matnr"), "bwkey": trim_spaces("bwkey"), "period": period,
     })
     typed = rows.select(
-        pad_material("matnr").alias("matnr"),
-        trim_spaces("bwkey").alias("bwkey"),
-        period.alias("period"),
+        "matnr",
+        "bwkey",
+        "period",
         F.trunc(utc_date("ingestion_ts"), "month").alias("period_date"),
         to_decimal("stprs").alias("stprs"),
         to_decimal("verpr").alias("verpr"),
@@ -383,9 +366,7 @@ def in_transit_by_period(march: DataFrame) -> DataFrame:
         "lfgja": trim_spaces("lfgja"), "lfmon": trim_spaces("lfmon"),
     })
     return (
-        rows.select(pad_material("matnr").alias("matnr"), trim_spaces("werks").alias("werks"),
-                    trim_spaces("lfgja").alias("lfgja"), trim_spaces("lfmon").alias("lfmon"),
-                    to_decimal("trame").alias("trame"))
+        rows.select("matnr", "werks", "lfgja", "lfmon", to_decimal("trame").alias("trame"))
         .groupBy("matnr", "werks", "lfgja", "lfmon")
         .agg(F.sum("trame").cast("decimal(38,4)").alias("in_transit_qty"))
     )
@@ -393,10 +374,13 @@ def in_transit_by_period(march: DataFrame) -> DataFrame:
 
 def po_schedule_rollup(eket: DataFrame) -> DataFrame:
     """Scheduled quantity per order item and its latest schedule date (kept
-    as the extract's text, as the modelled system reports the "next" date)."""
+    as the extract's text, as the modelled system reports the "next" date).
+    A schedule line that was loaded again counts once, as last loaded."""
+    lines = latest_version(eket, {
+        "ebeln": trim_spaces("ebeln"), "ebelp": trim_spaces("ebelp"), "etenr": trim_spaces("etenr"),
+    })
     return (
-        eket.select(trim_spaces("ebeln").alias("ebeln"), trim_spaces("ebelp").alias("ebelp"),
-                    to_decimal("menge").alias("menge"), "eindt")
+        lines.select("ebeln", "ebelp", to_decimal("menge").alias("menge"), "eindt")
         .groupBy("ebeln", "ebelp")
         .agg(F.sum("menge").cast("decimal(38,4)").alias("scheduled_qty"),
              F.max("eindt").alias("next_schedule_date"))
@@ -411,8 +395,7 @@ def clean_stock_history(mardh: DataFrame) -> DataFrame:
         "lfgja": to_int("lfgja"), "lfmon": to_int("lfmon"),
     })
     return rows.select(
-        pad_material("matnr").alias("matnr"), trim_spaces("werks").alias("werks"), trim_spaces("lgort").alias("lgort"),
-        to_int("lfgja").alias("lfgja"), to_int("lfmon").alias("lfmon"),
+        "matnr", "werks", "lgort", "lfgja", "lfmon",
         to_decimal("labst").alias("labst"), to_decimal("insme").alias("insme"), to_decimal("speme").alias("speme"),
         LOAD_TS,
     )
@@ -426,8 +409,7 @@ def clean_batch_stock_history(mchbh: DataFrame) -> DataFrame:
         "charg": trim_spaces("charg"), "lfgja": to_int("lfgja"), "lfmon": to_int("lfmon"),
     })
     return rows.select(
-        pad_material("matnr").alias("matnr"), trim_spaces("werks").alias("werks"), trim_spaces("lgort").alias("lgort"),
-        trim_spaces("charg").alias("charg"), to_int("lfgja").alias("lfgja"), to_int("lfmon").alias("lfmon"),
+        "matnr", "werks", "lgort", "charg", "lfgja", "lfmon",
         to_decimal("clabs").alias("clabs"), to_decimal("cinsm").alias("cinsm"), to_decimal("cspem").alias("cspem"),
         LOAD_TS,
     )
@@ -440,8 +422,7 @@ def clean_valuation_history(mbewh: DataFrame) -> DataFrame:
         "lfgja": to_int("lfgja"), "lfmon": to_int("lfmon"),
     })
     return rows.select(
-        pad_material("matnr").alias("matnr"), trim_spaces("bwkey").alias("bwkey"),
-        to_int("lfgja").alias("lfgja"), to_int("lfmon").alias("lfmon"),
+        "matnr", "bwkey", "lfgja", "lfmon",
         to_decimal("stprs").alias("stprs"), to_decimal("verpr").alias("verpr"), to_decimal("peinh").alias("peinh"),
         LOAD_TS,
     )

@@ -222,6 +222,45 @@ def forecast_kpi_dashboard(monthly: DataFrame, last_month: Column, lags: Sequenc
     return per_month.unionByName(overall)
 
 
+def kpis_by_material_group(cells: DataFrame, materials: DataFrame, last_month: Column, years: Sequence[int] | None = None,
+                           months: Sequence[int] | None = None, lags: Sequence[int] = (3, 6)) -> DataFrame:
+    """The dashboard's KPIs per material type (``level`` 'type') and per type
+    and material group ('group') over the months with actuals, optionally
+    only those of the given ``years`` and ``months`` (1..12).  Materials
+    missing from the master form a group of their own.  Each lag accuracy
+    uses the target months that have such a vintage for any material."""
+    kept = cells.filter(F.col("period_date") <= last_month)
+    if years is not None:
+        kept = kept.filter(F.year("period_date").isin(list(years)))
+    if months is not None:
+        kept = kept.filter(F.month("period_date").isin(list(months)))
+    groups = materials.select(F.col("matnr").alias("material"), "mtart", "matkl")
+    sums = {"a": F.sum("a"), "b": F.sum("b"), "error_c": F.sum(F.abs(F.col("a") - F.col("c"))),
+            "error_i": F.sum(F.abs(F.col("a") - F.col("i")))}
+    for k in lags:
+        sums |= {f"error_lag{k}": F.sum(F.abs(F.col("a") - F.col(f"f_lag{k}"))), f"has_lag{k}": F.max(f"has_lag{k}")}
+    monthly = kept.join(groups, "material", "left").groupBy("period_date", "mtart", "matkl").agg(
+        *[value.alias(name) for name, value in sums.items()])
+    # One row per group and month is left, so a month is a small window.
+    month = Window.partitionBy("period_date")
+    for k in lags:
+        has_vintage = F.max(f"has_lag{k}").over(month) > 0
+        monthly = monthly.withColumns({
+            f"a_lag{k}": F.when(has_vintage, F.col("a")), f"error_lag{k}": F.when(has_vintage, F.col(f"error_lag{k}"))})
+    measures = ["a", "b", "error_c", "error_i", *[f"{m}_lag{k}" for k in lags for m in ("a", "error")]]
+    type_, group = F.col("mtart"), F.col("matkl")
+    return monthly.groupingSets([[type_], [type_, group]], type_, group).agg(
+        F.grouping("matkl").alias("_all_groups"), *[F.sum(m).cast(TOTAL).alias(m) for m in measures],
+    ).select(
+        F.when(F.col("_all_groups") == 1, "type").otherwise("group").alias("level"), "mtart", "matkl",
+        F.col("a").alias("total_sales"),
+        forecast_accuracy("error_c", "a").alias("fca_consensus"),
+        forecast_accuracy("error_i", "a").alias("fca_ibp"),
+        safe_ratio("a", "b").alias("budget_attainment"),
+        *[forecast_accuracy(f"error_lag{k}", f"a_lag{k}").alias(f"fca_lag{k}") for k in lags],
+    )
+
+
 def total_sales_history(actuals: DataFrame) -> DataFrame:
     """Sales history (actual quantity) per calendar year with actual cells."""
     return (

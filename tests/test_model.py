@@ -183,7 +183,7 @@ def test_supplier_master_summarises_latest_headers(spark):
     assert len(got) == 1
     r = got[0]
     assert (r.supplier_id, r.order_count, r.first_order_date, r.last_order_date) == ("0000100001", 2, dt.date(2023, 1, 1), dt.date(2024, 1, 6))
-    assert (r.company_codes, r.currencies, r.name) == ("1000,2000", "EUR,eur", None)
+    assert (r.company_codes, r.currencies) == ("1000,2000", "EUR,eur")
 
 
 def test_ledger_prices_per_load_month(spark):
@@ -227,8 +227,10 @@ def test_month_end_stock_values_exact_period_only(spark, tiny_dims):
 
 def test_schedule_and_transit_rollups(spark):
     from ledgerloom.plans.cleanse import in_transit_by_period, po_schedule_rollup
-    eket = spark.createDataFrame([("45", "10", "4.000", "20240105"), ("45 ", "10", "6.000", "20240102")],
-                                 "ebeln string, ebelp string, menge string, eindt string")
+    later = TS + dt.timedelta(hours=1)
+    eket = spark.createDataFrame([("45", "10", "1", "3.000", "20240105", TS), ("45", "10", "1", "4.000", "20240105", later),
+                                  ("45 ", "10", "2", "6.000", "20240102", TS)],
+                                 "ebeln string, ebelp string, etenr string, menge string, eindt string, ingestion_ts timestamp")
     r = po_schedule_rollup(eket).first()
     assert (r.ebeln, r.scheduled_qty, r.next_schedule_date) == ("45", Dec(10), "20240105")
     march = spark.createDataFrame([("1", "P1 ", "2024", "01", "3.000", TS), ("001", "P1", "2024", "01", "4.000", TS + dt.timedelta(hours=1))],

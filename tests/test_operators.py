@@ -16,13 +16,14 @@ T0 = dt.datetime(2024, 1, 1, 2, 0)
 
 
 def _brute_latest(rows):
-    """One row per padded key: latest ts, then smallest raw values, NULLs last."""
+    """One row per padded key: latest ts, then smallest raw values, NULLs last.
+    Rows carry the padded key."""
     best = {}
     for r in rows:
         key = None if r[0] is None else r[0].strip().rjust(18, "0")[:18]
         rank = (-r[2].timestamp(), [(v is None, v or "") for v in r[:2]])
         if key not in best or rank < best[key][0]:
-            best[key] = (rank, r)
+            best[key] = (rank, (key, *r[1:]))
     return sorted((v[1] for v in best.values()), key=repr)
 
 

@@ -3,6 +3,7 @@ clustering, statistics and the layer pipeline."""
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.plans import pipeline
 from ledgerloom.plans.model import FACT_TABLES
 from ledgerloom.sources.catalog import Warehouse
-from ledgerloom.sources.csv import csv_scan, ingest_directories, normalize_columns, normalize_header
+from ledgerloom.sources.csv import csv_scan, ingest_directories, normalize_columns, normalize_header, spans_lines
 from ledgerloom.sources.raw import ERP_TABLES, PLANNING_TABLES, parquet_folder
 from ledgerloom.streaming.bronze_stream import ingest_landed_files
 
@@ -178,3 +179,22 @@ def test_large_stock_values_are_rounded_once(spark):
     row = spark.sql("SELECT 100000000000049.9999BD AS q, 0.000001BD AS c, -2.50005BD AS n, 1.0BD AS one").select(
         stock_value(F.col("q"), F.col("c")), stock_value(F.col("one"), F.col("n"))).first()
     assert [str(v) for v in row] == ["100000000.0000", "-2.5001"]
+
+
+def test_only_files_with_line_breaks_in_fields_are_read_whole(spark, scratch):
+    # Made up for the test.
+    files = {"plain": 'A,B\n1,"x ""y"" z"\n2,w\n', "broken": 'A,B\n1,"two\nlines"\n2,w\n'}
+    for name, text in files.items():
+        (Path(scratch) / f"{name}.csv").write_text(text)
+    assert [spans_lines(spark, f"{scratch}/{name}.csv") for name in files] == [False, True]
+    got = {name: [r.B for r in csv_scan(spark, f"{scratch}/{name}.csv").orderBy("A").collect()] for name in files}
+    assert got == {"plain": ['x "y" z', "w"], "broken": ["two\nlines", "w"]}
+
+
+def test_clustering_follows_the_row_count_and_splits_equal_keys(spark):
+    from ledgerloom.operators.layout import clustered
+    rows = spark.range(4000).selectExpr("20250101 AS date_key", "-1L AS product_key", "-1L AS customer_key", "id AS qty")
+    out = clustered(rows, ("product_key", "customer_key"), rows_per_range=200)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+    assert out.exceptAll(rows).isEmpty()
