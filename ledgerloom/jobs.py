@@ -349,13 +349,13 @@ def check_negative_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actuals whose date key is missing from the calendar."""
-    m = storing_model(spark, source_dir, Warehouse(spark))
-    return quality.check_orphan_keys(m.fact_demand_actual, m.dim_date)
+    m = model_for(spark, source_dir)
+    return quality.check_orphan_keys(facts.demand_actual_rows(m.clean_demand_actual), m.dim_date)
 
 
 def control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total quantity and revenue of the actuals fact."""
-    return quality.control_totals(storing_model(spark, source_dir, Warehouse(spark)).fact_demand_actual)
+    return quality.control_totals(facts.demand_actual_rows(model_for(spark, source_dir).clean_demand_actual))
 
 
 def cleansing_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -376,27 +376,31 @@ def gold_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.gold_dimensions(model_for(spark, source_dir), Warehouse(spark))
 
 
-def _stored_facts(spark: SparkSession, source_dir: str) -> tuple[WarehouseModel, Warehouse, DataFrame]:
-    m, wh = model_for(spark, source_dir), Warehouse(spark)
+def _stored_facts(spark: SparkSession, source_dir: str) -> tuple[Warehouse, DataFrame]:
+    """Stores the cleansed layer and builds dimensions and facts from it, so
+    that every extract is cleaned once."""
+    wh = Warehouse(spark)
+    pipeline.silver_cleanse(parquet_folder(spark, source_dir), wh).collect()
+    m = pipeline.stored_model(wh)
     pipeline.gold_dimensions(m, wh).collect()
-    return m, wh, pipeline.gold_facts(m, wh)
+    return wh, pipeline.gold_facts(m, wh)
 
 
 def gold_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores every fact, partitioned by date key, and returns their sizes."""
-    return _stored_facts(spark, source_dir)[2]
+    return _stored_facts(spark, source_dir)[1]
 
 
 def gold_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds the model, then stores and returns the quality findings."""
-    _, wh, built = _stored_facts(spark, source_dir)
+    wh, built = _stored_facts(spark, source_dir)
     built.collect()
     return pipeline.gold_quality_checks(wh)
 
 
 def gold_layout_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds the model, clusters five facts and analyses three."""
-    _, wh, built = _stored_facts(spark, source_dir)
+    wh, built = _stored_facts(spark, source_dir)
     built.collect()
     return pipeline.gold_layout_maintenance(wh)
 
@@ -415,23 +419,20 @@ def table_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     the recorded row counts."""
     wh = Warehouse(spark)
     m = storing_model(spark, source_dir, wh)
-    facts = {name: m.fact(name) for name in pipeline.ANALYSED_FACTS}
+    frames = {name: m.fact(name) for name in pipeline.ANALYSED_FACTS}
 
     def store_and_analyse(name: str) -> DataFrame:
-        wh.overwrite(facts[name], "gold", name, partition_by=("date_key",))
+        wh.overwrite(frames[name], "gold", name, partition_by=("date_key",))
         return record_statistics(spark, wh.qualified("gold", name))
 
-    analysed = pipeline.in_parallel({name: (lambda n=name: store_and_analyse(n)) for name in facts})
+    analysed = pipeline.in_parallel({name: (lambda n=name: store_and_analyse(n)) for name in frames})
     return pipeline.union_all(list(analysed.values()))
 
 
 def audit_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores the cleansed layer, dimensions and facts, then audits every
     stored column."""
-    wh = Warehouse(spark)
-    pipeline.silver_cleanse(parquet_folder(spark, source_dir), wh).collect()
-    m = pipeline.stored_model(wh)
-    pipeline.gold_dimensions(m, wh).collect()
-    pipeline.gold_facts(m, wh).collect()
+    wh, built = _stored_facts(spark, source_dir)
+    built.collect()
     return pipeline.audit_tables(wh, {"silver": SILVER_TABLES, "gold": DIMENSION_TABLES + FACT_TABLES})
 

@@ -113,20 +113,25 @@ def fact_purchase_order(clean_po_item: DataFrame, clean_po_header: DataFrame, po
     )
 
 
-def fact_demand_actual(clean_demand_actual: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Monthly sales per product and customer, dated on the month's first
-    day; measures stay exact decimals."""
-    rows = lookup_key(clean_demand_actual, dim_product, {"material": "matnr"}, "product_key")
-    rows = lookup_key(rows, dim_customer, {"market": "customer_id"}, "customer_key")
-    return rows.select(
-        date_key_or_unknown("period_date").alias("date_key"),
-        "product_key", "customer_key",
+def demand_actual_rows(clean_demand_actual: DataFrame) -> DataFrame:
+    """The rows of the sales fact before their keys are looked up, for jobs
+    that need only dates and measures."""
+    return clean_demand_actual.select(
+        "material", "market", date_key_or_unknown("period_date").alias("date_key"),
         zero_fill("actual_qty").cast(QTY).alias("actual_quantity"),
         zero_fill("net_actual_qty").cast(QTY).alias("net_actual_quantity"),
         zero_fill("actual_revenue").cast(QTY).alias("actual_revenue"),
     )
 
 
+def fact_demand_actual(clean_demand_actual: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Monthly sales per product and customer, dated on the month's first
+    day; measures stay exact decimals."""
+    rows = lookup_key(demand_actual_rows(clean_demand_actual), dim_product, {"material": "matnr"}, "product_key")
+    rows = lookup_key(rows, dim_customer, {"market": "customer_id"}, "customer_key")
+    return rows.select("date_key", "product_key", "customer_key", "actual_quantity", "net_actual_quantity", "actual_revenue")
+
+
 def fact_demand_forecast(clean_demand_forecast: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Monthly consensus, planning forecast and budget per product and
     customer; markets without actuals get customer -1."""

@@ -326,16 +326,19 @@ def sliced_measure(actuals: DataFrame, materials: DataFrame, year: int = 2025, m
 
 def drill_down(cells: DataFrame, last_month: Column) -> DataFrame:
     """Actuals and consensus accuracy with subtotals down year, quarter and
-    month; accuracy is recomputed from the sums at every level."""
-    rows = cells.filter(F.col("period_date") <= last_month).select(
+    month; accuracy is recomputed from the sums at every level.  Cells are
+    summed per month first, so only months are rolled up."""
+    monthly = cells.filter(F.col("period_date") <= last_month).groupBy("period_date").agg(
+        F.sum("a").alias("a"), F.sum(F.abs(F.col("a") - F.col("c"))).alias("error"))
+    rows = monthly.select(
         F.year("period_date").cast("int").alias("year"),
         F.quarter("period_date").cast("int").alias("quarter"),
         F.month("period_date").cast("int").alias("month"),
-        "a", "c",
+        "a", "error",
     )
     rolled = rows.rollup("year", "quarter", "month").agg(
         F.sum("a").cast(TOTAL).alias("actual_total"),
-        F.sum(F.abs(F.col("a") - F.col("c"))).cast(TOTAL).alias("abs_error"),
+        F.sum("error").cast(TOTAL).alias("abs_error"),
         F.grouping_id().alias("_gid"),
     )
     level = (F.when(F.col("_gid") == 0, "month").when(F.col("_gid") == 1, "quarter")

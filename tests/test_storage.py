@@ -198,3 +198,18 @@ def test_clustering_follows_the_row_count_and_splits_equal_keys(spark):
     sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000 and max(sizes) < 1000
     assert out.exceptAll(rows).isEmpty()
+
+
+def test_layout_maintenance_keeps_every_row(spark, sample_dir):
+    from ledgerloom import jobs
+    warehouse = Warehouse(spark)
+    jobs.gold_facts(spark, sample_dir).collect()
+    before = {name: warehouse.read("gold", name) for name in pipeline.CLUSTER_KEYS}
+    # An earlier build stays readable while and after it is replaced.
+    report = {r.fact_name: r for r in pipeline.gold_layout_maintenance(warehouse).collect()}
+    assert set(report) == set(before)
+    for name, old in before.items():
+        new = warehouse.read("gold", name).select(*old.columns)
+        assert old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()
+        assert report[name].rows_before == report[name].rows_after == old.count()
+        assert report[name].statistics_recorded == (name in pipeline.ANALYSED_FACTS)
