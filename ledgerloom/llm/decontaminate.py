@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import words as W
 from ledgerloom.llm.bits import BitTable
+from ledgerloom.llm.identity import identified, without
 from ledgerloom.llm.scratch import stored
 
 WINDOW = 10
@@ -145,11 +146,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_
                         F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` without a benchmark window, columns unchanged.
-    Rows that share an id go together."""
-    bad = find_contamination(docs, items, id_column).where("n_hit > 0").select(F.col(id_column).alias("bad")).distinct()
-    return docs.join(bad, docs[id_column].eqNullSafe(bad["bad"]), "left_anti")
+    Each row is judged by its own text, also where several share an id."""
+    rows = identified(docs, id_column, text_column)
+    return without(rows, find_contamination(rows, items, "row", "text").where("n_hit > 0"), docs.columns)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

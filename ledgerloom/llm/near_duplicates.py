@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import words as W
 from ledgerloom.llm.bits import BitTable
 from ledgerloom.llm.graph import connected_components
+from ledgerloom.llm.identity import identified, without
 from ledgerloom.llm.scratch import stored
 
 SHINGLE_WORDS = 5
@@ -320,12 +321,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id names their class, columns unchanged: one
-    document of each group of near copies.  Rows without an id stay, and rows
-    that share an id stay or go together."""
-    classes = near_duplicates(docs, id_column, text_column)
-    later = classes.where(F.col(id_column) != F.col("class_id")).select(F.col(id_column).alias("later")).distinct()
-    return docs.join(later, docs[id_column] == later["later"], "left_anti")
+    """One document of each group of near copies, the one with the smallest
+    id, columns unchanged.  Rows that share an id but not the text are separate
+    documents; rows equal in both stay once.  A missing id is the smallest."""
+    rows = identified(docs, id_column, text_column)
+    classes = stored(near_duplicates(rows, "row", "text"), "classes")
+    if not classes.groupBy("row").count().where("count > 1").isEmpty():
+        rows = rows.dropDuplicates(["row"])
+    return without(rows, classes.where(F.col("row") != F.col("class_id")), docs.columns)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,10 +41,12 @@ def test_matches_plain_search(spark):
 
 def test_clean_documents_stay(spark):
     passage = "one two three four five six seven eight nine ten eleven"
-    docs = spark.createDataFrame([(1, passage, 5), (2, passage[4:], 6), (3, passage[8:], None), (None, None, 1)],
+    docs = spark.createDataFrame([(1, passage, 5), (2, passage[4:], 6), (3, passage[8:], None), (1, "clean", 7), (None, None, 1),
+                                  (None, passage, 1)],
                                  "doc_id long, text string, item_id int")
     items = spark.createDataFrame([(1, passage)], "item_id long, text string")
-    assert sorted(map(tuple, drop_contaminated(docs, items).collect()), key=repr) == [(3, passage[8:], None), (None, None, 1)]
+    assert sorted(map(tuple, drop_contaminated(docs, items).collect()), key=repr) == [
+        (1, "clean", 7), (3, passage[8:], None), (None, None, 1)]
 
 
 def test_empty_tables(spark):

@@ -59,8 +59,17 @@ def test_one_of_each_group_stays(spark):
     assert {r.doc_id for r in keep_one_of_each(docs).collect()} == {3, 7, 8, 9, None}
 
 
+def test_rows_that_share_an_id_are_told_apart(spark):
+    text, other = (" ".join(f"{c}{i}" for i in range(100)) for c in "ab")
+    rows = [(1, text), (5, text), (5, other), (5, other), (None, "no id"), (None, "no id"), (None, "nor here"), (6, None), (6, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted(
+        [(1, text), (5, other), (None, "no id"), (None, "nor here"), (6, None)], key=repr)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    assert keep_one_of_each(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
 def test_components_of_long_chains(spark):
