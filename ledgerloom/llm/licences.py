@@ -1,106 +1,191 @@
-"""Licence scans: lines and sentences compared with licence notices.
-
-A segment of text and a notice are compared by the Dice coefficient of their
-sets of word pairs, on normalised text: lower case, letters only.  Two bounds
-save work and lose nothing.  A segment can only reach the coefficient if its
-number of pairs is near enough to the notice's.  And it must hold one of the
-notice's ``rare pairs``: so few pairs may be missing that any choice of one
-more than these includes a shared one.  Texts without any rare pair are
-never cut into segments.
+"""Licence scans: stretches of text compared with licence notices and texts.
+
+A stretch of text and a notice are compared by the Dice coefficient of their
+sets of word pairs, on normalised text: letters only, lower case.  So line
+breaks, comment signs and version numbers do not matter, and a stretch may
+begin and end anywhere.
+
+Two bounds save work and lose nothing.  A stretch can only reach the
+coefficient if its number of pairs is near enough to the notice's.  And it must
+hold some of the notice's ``rare pairs``: so few pairs may be missing that any
+choice of more than these includes shared ones.  Texts without enough rare
+pairs are not searched.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.8
-
-#: Usual one-sentence licence notices by SPDX-like name; version numbers drop out.
-NOTICES = {
-    "MIT": "Released under the MIT License",
-    "Apache": "Licensed under the Apache License, Version 2.0",
-    "GPL": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL": "This work is licensed under the GNU Lesser General Public License, version 3",
-    "AGPL": "This work is licensed under the GNU Affero General Public License, version 3",
-    "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "BSD": "Use of this source code is governed by a BSD-style license",
-    "CC-BY": "Licensed under CC BY 4.0",
-    "CC-BY-SA": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC": "Licensed under CC BY-NC 4.0",
-    "CC-BY-ND": "Licensed under CC BY-ND 4.0",
-    "CC0": "This work has been dedicated to the public domain",
-    "Proprietary": "All rights reserved",
+#: Notices of up to so many words are compared with stretches of any length,
+#: longer ones with stretches of their own length.
+SHORT_WORDS = 30
+
+_GNU = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+_CC = {"CC-BY": "", "CC-BY-SA": "-ShareAlike", "CC-BY-NC": "-NonCommercial", "CC-BY-ND": "-NoDerivatives",
+       "CC-BY-NC-SA": "-NonCommercial-ShareAlike", "CC-BY-NC-ND": "-NonCommercial-NoDerivatives"}
+
+#: Wordings of short licence notices by SPDX-like name; version numbers drop
+#: out.  What may stand before any licence's name, such as "This project is",
+#: is left out: it must never be enough for a match.
+WORDINGS = {
+    **{name: [f"{done} under the {title} License" for done in ("Licensed", "Released", "Distributed")] + [
+        f"terms of the {title} License", f"Licensed under {title}", f"License-Identifier: {title}", f"governed by a {title}-style license",
+        f"governed by an {title}-style license"] for name, title in {"MIT": "MIT", "Apache": "Apache", "BSD": "BSD", "ISC": "ISC"}.items()},
+    **{name: [f"This work is licensed under the GNU {title} Public License, version 3", f"Licensed under the GNU {title} Public License, version 3",
+              f"under the terms of the GNU {title} Public License", f"Licensed under the GNU {name}", f"under the {name}", f"under {name}", f"under {name}v3",
+              f"under the {name}v3", f"License-Identifier: {name}-3.0"] for name, title in _GNU.items()},
+    "GFDL": ["Licensed under the GNU Free Documentation License", "under the terms of the GNU Free Documentation License"],
+    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Licensed under the Mozilla Public License",
+            "terms of the Mozilla Public License", "under the MPL", "License-Identifier: MPL-2.0"],
+    **{name: [f"Licensed under {name.replace('-', ' ', 1)} 4.0", f"under a Creative Commons Attribution{more} 4.0 International License",
+              f"under the Creative Commons Attribution{more} License", f"License-Identifier: {name}-4.0"] for name, more in _CC.items()},
+    "CC0": ["This work has been dedicated to the public domain", "has been released into the public domain", "Licensed under CC0 1.0", "License-Identifier: CC0-1.0"],
+    "Proprietary": ["All rights reserved"],
 }
+WORDINGS["Apache"].append("Licensed under the Apache License, Version 2.0")
+WORDINGS["BSD"] += ["Licensed under the BSD 3-Clause License", "License-Identifier: BSD-3-Clause", "Use of this source code is governed by a BSD-style license"]
+
+
+def _with_texts(wordings: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
+    """Adds the licence texts and standard headers kept beside this module."""
+    found = {name: list(known) for name, known in wordings.items()}
+    for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        found[path.stem.split("_")[0]].append(path.read_text())
+    return found
+
+
+NOTICES = _with_texts(WORDINGS)
 
 
 def _words(text: str) -> list[str]:
-    return "".join(c if c.isalpha() else " " for c in text.lower()).split()
+    return "".join(c if c.isalpha() else " " for c in text).lower().split()
+
 
+class _Notice:
+    """A notice's pairs in order and as a set, how many a similar stretch must
+    share, and rare pairs of which it must hold ``hints`` at least."""
 
-def _pairs(text: str) -> list[str]:
-    words = _words(text)
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    def __init__(self, licence: str, text: str, threshold: float):
+        words = _words(text)
+        self.licence = licence
+        self.order = [f"{a} {b}" for a, b in zip(words, words[1:])]
+        self.pairs = sorted(set(self.order))
+        self.short = len(words) <= SHORT_WORDS
+        self.shared = math.ceil(len(self.pairs) * threshold / (2 - threshold) - 1e-9)
+        self.longest = math.floor(len(self.pairs) * (2 - threshold) / threshold + 1e-9)
+        self.hints = 1 if self.short else max(1, len(self.pairs) // 10)
+        first = {p: i for i, p in reversed([*enumerate(self.order)])}
+        # Pairs that the notice has once tell where it begins.
+        times = {p: 0 for p in self.pairs}
+        for p in self.order:
+            times[p] += 1
+        ranked = sorted(self.pairs, key=lambda p: (times[p] > 1 and not self.short, -len(p), p))
+        self.rare = {p: first[p] for p in ranked[:len(self.pairs) - self.shared + self.hints]}
 
 
-def _rare_pairs(pairs: list[str], threshold: float) -> list[str]:
-    """The longest pairs, one more than a similar segment may lack."""
-    shared = math.ceil(len(pairs) * threshold / (2 - threshold) - 1e-9)
-    return sorted(pairs, key=lambda p: (-len(p), p))[:len(pairs) - shared + 1]
+def _text_pairs(text: Column) -> Column:
+    words = F.split(F.lower(F.trim(F.regexp_replace(text, r"[^\p{L}]+", " "))), " ")
+    return F.filter(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b)), lambda p: p.isNotNull())
 
 
-def _normal(text: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}]+", " "))
+def _strings(values: Sequence[str]) -> Column:
+    return F.split(F.lit(",".join(values)), ",")
 
 
-def _segment_pairs(words: Column) -> Column:
-    following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
-    return F.array_distinct(F.filter(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b)), lambda p: p.isNotNull()))
+def _places(own: Column, pairs: set[str]) -> Column:
+    """(pair, place) of those of a text's pairs that are among ``pairs``."""
+    placed = F.transform(own, lambda p, i: F.when(p.isin(pairs), F.struct(p.alias("pair"), i.alias("place"))))
+    return F.filter(placed, lambda x: x.isNotNull())
+
+
+def _scored(own: Column, start: Column, stop: Column, pairs: Column, n_pairs: Column, rank: Column, threshold: float) -> Column:
+    """A stretch from pair ``start`` to ``stop``.  ``excess`` is by how much it
+    shares more than the threshold asks for; so a licence text outweighs the
+    notices that it quotes."""
+    def score(part: Column) -> Column:
+        both = F.size(F.array_distinct(part)) + n_pairs
+        common = 2 * F.size(F.array_intersect(part, pairs))
+        return F.struct(F.round(common - threshold * both, 6).alias("excess"), (-rank).alias("rank"), (-start).alias("start"), (-stop).alias("stop"),
+                        (common / both).alias("similarity"))
+
+    return F.element_at(F.transform(F.array(F.slice(own, start + 1, stop - start + 1)), score), 1)
 
 
 def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  notices: Mapping[str, str] = NOTICES, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per line or sentence that resembles a notice: the document's
-    id, ``segment`` (its number in the text, from 0), ``licence`` (the most
-    similar notice, the first listed if several are), ``similarity`` and
-    ``notice`` (the segment as written).
-
-    Sentences end at a full stop, question or exclamation mark before white
-    space.  NULL and empty texts have no segments; repeated rows and rows with
-    NULL ids are scanned like any other.  Notices need two words at least.
+                  notices: Mapping[str, Sequence[str]] = NOTICES, threshold: float = THRESHOLD) -> DataFrame:
+    """One row per stretch of text that resembles a notice: the document's id,
+    ``segment`` (number of the line or sentence in which it begins, from 0),
+    ``licence``, ``similarity`` and ``notice`` (the stretch as written).
+
+    Of stretches that overlap, the one that shares most beyond the threshold
+    is taken, of equal ones that of the notice listed first.  Sentences end at
+    a full stop, question or exclamation mark before white space.  NULL and
+    empty texts have no stretches; repeated rows and rows with NULL ids are
+    scanned like any other.  Notices need two words at least.
     """
-    pairs = {name: _pairs(text) for name, text in notices.items()}
-    rare = sorted({p for known in pairs.values() for p in _rare_pairs(known, threshold)})
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    known = [_Notice(name, text, threshold) for name, texts in notices.items() for text in texts]
+    short = [(i, n) for i, n in enumerate(known) if n.short]
+    long = [(i, n) for i, n in enumerate(known) if not n.short]
+    short_rare, long_rare = ({p for _, n in some for p in n.rare} for some in (short, long))
+    least = min((n.hints for _, n in long), default=0)
 
-    def hinted(normal: Column) -> Column:
-        found = F.lit(False)
-        for pair in rare:
-            found = found | F.contains(normal, F.lit(pair))
-        return found
+    def likely(own: Column) -> Column:
+        found = F.exists(own, lambda p: p.isin(short_rare)) if short else F.lit(False)
+        return found | (F.size(F.filter(own, lambda p: p.isin(long_rare))) >= least) if long else found
 
     # As the element of an array, a value used many times is made only once.
-    likely = source.where(F.exists(F.array(_normal(F.col("text"))), hinted))
-    segments = likely.select("id", F.posexplode(F.split("text", r"\n|(?<=[.!?])\s+")).alias("segment", "notice"))
-
-    def scored(own: Column, name: str, rank: int) -> Column:
-        known = pairs[name]
-        n, reach = F.size(own), (2 - threshold) / threshold
-        common = F.size(F.array_intersect(own, F.array(*[F.lit(p) for p in known])))
-        near = n.between(math.ceil(len(known) / reach - 1e-9), math.floor(len(known) * reach + 1e-9))
-        score = F.when(near, 2 * common / (n + len(known))).otherwise(0.0)
-        return F.struct(score.alias("similarity"), F.lit(-rank).alias("rank"), F.lit(name).alias("licence"))
-
-    def most_similar(own: Column) -> Column:
-        return F.array_max(F.array(*[scored(own, name, i) for i, name in enumerate(pairs)]))
-
-    own_pairs = _segment_pairs(F.split(_normal(F.col("notice")), " "))
-    best = F.element_at(F.transform(F.array(own_pairs), most_similar), 1)
-    return segments.withColumn("best", best).where(F.col("best.similarity") >= threshold).select(
-        F.col("id").alias(id_column), "segment", "best.licence", "best.similarity", "notice")
+    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    source = source.where(F.exists(F.array(_text_pairs(F.col("text"))), likely)).withColumn("own", _text_pairs(F.col("text")))
+    source = source.withColumns({"near": _places(F.col("own"), {p for _, n in short for p in n.pairs}), "far": _places(F.col("own"), long_rare)})
+    own = F.col("own")
+
+    def short_stretches(notice: Column) -> Column:
+        """The best stretch from each shared pair on, if any."""
+        def search(at: Column) -> Column:
+            def best(start: Column, i: Column) -> Column:
+                stops = F.filter(F.slice(at, i + notice["shared"], notice["longest"]), lambda stop: stop - start < notice["longest"])
+                return F.array_max(F.transform(stops, lambda stop: _scored(own, start, stop, notice["pairs"], F.size(notice["pairs"]), notice["rank"], threshold)))
+            return F.transform(at, best)
+
+        at = F.transform(F.filter("near", lambda x: F.array_contains(notice["pairs"], x["pair"])), lambda x: x["place"])
+        return F.flatten(F.transform(F.array(at), search))
+
+    def long_stretches(rank: int, notice: _Notice) -> Column:
+        """Stretches placed by the rare pairs."""
+        rare, offsets = _strings([*notice.rare]), _strings([str(i) for i in notice.rare.values()]).cast("array<int>")
+        mine = F.filter("far", lambda x: F.array_contains(rare, x["pair"]))
+        starts = F.array_distinct(F.transform(mine, lambda x: F.greatest(F.lit(0), x["place"] - F.element_at(offsets, F.array_position(rare, x["pair"]).cast("int")))))
+        last = F.size(own) - 1
+        found = F.transform(starts, lambda start: _scored(own, start, F.least(last, start + len(notice.order) - 1), _strings(notice.pairs),
+                                                          F.lit(len(notice.pairs)), F.lit(rank), threshold))
+        return F.when(F.size("far") >= notice.hints, F.when(F.size(F.array_distinct(F.transform(mine, lambda x: x["pair"]))) >= notice.hints, found))
+
+    parts = [long_stretches(i, n) for i, n in long]
+    if short:
+        table = F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(n.shared).alias("shared"), F.lit(n.longest).alias("longest"), _strings(n.pairs).alias("pairs"))
+                          for i, n in short])
+        parts.append(F.flatten(F.transform(table, short_stretches)))
+    found = F.flatten(F.filter(F.array(*parts), lambda x: x.isNotNull()))
+    found = source.select("id", "text", F.sort_array(F.filter(found, lambda x: x["excess"] >= 0), asc=False).alias("found")).where(F.size("found") > 0)
+
+    # Places count pairs: a stretch has one word more, and may share no word with another.
+    apart = lambda a, b: (-a["stop"] + 1 < -b["start"]) | (-b["stop"] + 1 < -a["start"])
+    taken = F.aggregate("found", F.slice("found", 1, 0), lambda kept, x: F.when(F.forall(kept, lambda k: apart(k, x)), F.concat(kept, F.array(x))).otherwise(kept))
+    pieces = F.split("text", r"(?<=\P{L})(?=\p{L})")
+    skipped = F.col("text").rlike(r"^\P{L}").cast("int")
+    rows = found.select("id", pieces.alias("pieces"), skipped.alias("skipped"), F.explode(taken).alias("best"))
+    start, stop = -F.col("best.start") + F.col("skipped"), -F.col("best.stop") + F.col("skipped")
+    before = F.array_join(F.slice("pieces", 1, start), "")
+    written = F.array_join(F.slice("pieces", start + 1, stop - start + 2), "")
+    return rows.select(F.col("id").alias(id_column), (F.size(F.split(before, r"\n|(?<=[.!?])\s+")) - 1).alias("segment"),
+                       F.element_at(_strings([n.licence for n in known]), 1 - F.col("best.rank")).alias("licence"),
+                       "best.similarity", F.regexp_replace(written, r"\s+$", "").alias("notice"))
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
