@@ -41,6 +41,8 @@ MARKERS = frozenset(
     "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo promoted "
     "promotion related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Those that also name the layout around a page's main content.
+LAYOUT = frozenset("form navbar search sidebar toolbar widget".split())
 #: Elements whose end tag may be missing: an element on the left ends when one
 #: on the right opens.
 ENDS = {"p": BLOCKS - {"option", "optgroup"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
@@ -233,21 +235,41 @@ class Wrapper:
             yield from child.slots((*path, label))
 
 
-def _is_article(path: tuple[str, ...], root: str | None) -> bool:
-    """Whether no element on the path is dropped, inside ``root`` if given."""
+def _holders(wrapper: Wrapper) -> set[tuple[str, ...]]:
+    """Paths of the elements that hold at least half of all text outside links."""
+    held: dict[tuple[str, ...], int] = {}
+    for path, slot in wrapper.slots():
+        for i in range(len(path) + 1):
+            held[path[:i]] = held.get(path[:i], 0) + slot.chars - slot.linked
+    return {path for path, chars in held.items() if 2 * chars >= held[()] > 0}
+
+
+def _is_article(path: tuple[str, ...], root: str | None, holders: set[tuple[str, ...]], any_holder: bool = False) -> bool:
+    """Whether the path leads through ``root``, if given, and no element on it
+    is dropped.  Outside ``root``, an element that holds most of the text is
+    no sidebar or form, whatever its name; with ``any_holder`` it is nothing
+    else of the kind either."""
     names = [x.split(".")[0] for x in path]
     if root is not None and root not in names:
         return False
     inside = names.index(root) if root is not None else len(names)
-    return not any(n in DROPPED or "." in x or (n == "header" and i < inside) for i, (n, x) in enumerate(zip(names, path)))
+
+    def dropped(i: int) -> bool:
+        name, *markers = path[i].split(".")
+        said = {*markers, *({name} & DROPPED), *({"header"} if name == "header" and i < inside else ())}
+        return bool(said) and not (i < inside and path[:i + 1] in holders and (any_holder or said <= LAYOUT))
+
+    return not any(dropped(i) for i in range(len(path)))
 
 
 def article_slots(wrapper: Wrapper) -> dict[str, list[str]]:
-    """Paths of the slots to take, by the element that must hold them; ``body``
-    is for pages with neither of ``ROOTS``."""
-    slots = list(wrapper.slots())
-    out = {root: ["/".join(p) for p, _ in slots if _is_article(p, root)] for root in ROOTS}
-    out["body"] = ["/".join(p) for p, s in slots if _is_article(p, None) and 2 * s.linked <= s.chars and not (s.fixed and s.seen > 2)]
+    """Paths of the slots to take, by role.  A page takes those of the first
+    role of which it has any: ``article`` and ``main`` elements, the same inside
+    an element that is dropped elsewhere but holds most of the text, ``body``."""
+    slots, holders = list(wrapper.slots()), _holders(wrapper)
+    out = {root: ["/".join(p) for p, _ in slots if _is_article(p, root, holders)] for root in ROOTS}
+    out |= {f"held {root}": ["/".join(p) for p, _ in slots if _is_article(p, root, holders, True)] for root in ROOTS}
+    out["body"] = ["/".join(p) for p, s in slots if _is_article(p, None, holders) and 2 * s.linked <= s.chars and not (s.fixed and s.seen > 2)]
     return out
 
 
@@ -309,11 +331,11 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
                 if slots not in roles:
                     if len(roles) > 1000:
                         roles.clear()
-                    roles[slots] = {root: set(paths) for root, paths in json.loads(slots).items()}
+                    roles[slots] = {role: set(paths) for role, paths in json.loads(slots).items()}
                 blocks = [("/".join(path), text) for path, text, _ in blocks_of(page.as_py() or "")]
                 taken: list[str] = []
-                for root in (*ROOTS, "body"):
-                    taken = taken or [text for path, text in blocks if path in roles[slots][root]]
+                for paths in roles[slots].values():
+                    taken = taken or [text for path, text in blocks if path in paths]
                 texts.append("\n".join(taken))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 

@@ -52,3 +52,17 @@ def test_deep_nesting_stays_small():
     page = "<div><section>" * 3000 + "deep" + "</section></div>" * 10 + "<p>up</p>"
     assert [(p, t) for p, t, _ in blocks_of(page)] == [(("div", "section"), "deep"), (("div", "section", "p"), "up")]
     Wrapper().add_page(blocks_of(page))
+
+
+def texts_of(spark, pages):
+    df = spark.createDataFrame([(i, "http://h/", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in extract_main_text(df).orderBy("page_id").collect()]
+
+
+def test_elements_around_the_main_content_are_no_sidebars(spark):
+    side = "<div class=sidebar>side</div>"
+    for page in (f'<div class="content-sidebar-wrap"><main><p>The long main text</p></main>{side}</div>',
+                 f"<form><div><p>The long main text</p></div>{side}</form>", f"<form><article><p>The long main text</p></article>{side}</form>",
+                 f'<div class="comments-open"><article><p>The long main text</p><div class=share>no</div></article></div>{side}',
+                 "<aside><article>side</article></aside><main><p>The long main text</p></main>"):
+        assert texts_of(spark, [f"<body>{page}</body>"]) == ["The long main text"]
