@@ -18,6 +18,7 @@ or class, and without slots that are mostly links or the same on every page.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -49,6 +50,8 @@ ENDS = {"p": BLOCKS - {"option", "optgroup"}, "li": {"li"}, "dt": {"dt", "dd"},
         "td": {"td", "th", "tr", "tbody"}, "th": {"td", "th", "tr", "tbody"}, "option": {"option", "optgroup"}, "head": {"body"}}
 EMPTY = frozenset({"hr"})
 ROOTS = ("article", "main")
+#: Different pages that must have the same text in a slot to make it a part of the template.
+FEW = 3
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -133,12 +136,14 @@ class Wrapper:
     ``groups`` are lists of labels in page order; the labels of a group in
     ``repeated`` come any number of times in any order.  ``seen`` counts the
     element's occurrences, so a child seen less often than its parent is
-    optional."""
+    optional.  ``pages`` marks up to ``FEW`` pages of different text that have
+    text here: copies of a page do not make its text a part of the template."""
 
     def __init__(self):
         self.seen = self.chars = self.linked = 0
         self.text: str | None = None
         self.fixed = True
+        self.pages: set[str] = set()
         self.groups: list[list[str]] = []
         self.repeated: set[str] = set()
         self.children: dict[str, Wrapper] = {}
@@ -161,7 +166,8 @@ class Wrapper:
                 at = place
             before = label
 
-    def add_text(self, text: str, linked: int) -> None:
+    def add_text(self, text: str, linked: int, page: str) -> None:
+        self.pages.add(page)
         self.fixed = self.fixed and self.text in (None, text)
         self.text = text if self.fixed else ""
         self.chars += len(text)
@@ -173,6 +179,7 @@ class Wrapper:
         self.seen += other.seen
         self.chars += other.chars
         self.linked += other.linked
+        self.pages = set(sorted(self.pages | other.pages)[:FEW])
         if other.text is not None:
             self.fixed = self.fixed and other.fixed and self.text in (None, other.text)
             self.text = other.text if self.fixed else ""
@@ -183,6 +190,8 @@ class Wrapper:
         """Aligns a page, given as its blocks of text."""
         page = Wrapper()
         page.seen = 1
+        own = "\n".join(text for _, text, linked in blocks if 2 * linked <= len(text))
+        key = hashlib.blake2b(own.encode("utf-8", "replace"), digest_size=8).hexdigest()
         open_path: tuple[str, ...] = ()
         nodes, orders = [page], [[]]
         for path, text, linked in blocks:
@@ -202,7 +211,7 @@ class Wrapper:
                 child.seen += 1
                 nodes.append(child)
                 orders.append([])
-            nodes[-1].add_text(text, linked)
+            nodes[-1].add_text(text, linked, key)
             open_path = path
         while nodes:
             nodes.pop().align(orders.pop())
@@ -217,14 +226,15 @@ class Wrapper:
         return " ".join(parts)
 
     def dump(self) -> list:
-        return [self.seen, self.chars, self.linked, self.text, self.fixed, self.groups, sorted(self.repeated),
+        return [self.seen, self.chars, self.linked, self.text, self.fixed, self.groups, sorted(self.pages), sorted(self.repeated),
                 {k: v.dump() for k, v in self.children.items()}]
 
     @classmethod
     def load(cls, data: list) -> Wrapper:
         out = cls()
-        *plain, repeated, children = data
+        *plain, pages, repeated, children = data
         out.seen, out.chars, out.linked, out.text, out.fixed, out.groups = plain
+        out.pages = set(pages)
         out.repeated, out.children = set(repeated), {k: cls.load(v) for k, v in children.items()}
         return out
 
@@ -269,7 +279,7 @@ def article_slots(wrapper: Wrapper) -> dict[str, list[str]]:
     slots, holders = list(wrapper.slots()), _holders(wrapper)
     out = {root: ["/".join(p) for p, _ in slots if _is_article(p, root, holders)] for root in ROOTS}
     out |= {f"held {root}": ["/".join(p) for p, _ in slots if _is_article(p, root, holders, True)] for root in ROOTS}
-    out["body"] = ["/".join(p) for p, s in slots if _is_article(p, None, holders) and 2 * s.linked <= s.chars and not (s.fixed and s.seen > 2)]
+    out["body"] = ["/".join(p) for p, s in slots if _is_article(p, None, holders) and 2 * s.linked <= s.chars and not (s.fixed and len(s.pages) >= FEW)]
     return out
 
 

@@ -66,3 +66,11 @@ def test_elements_around_the_main_content_are_no_sidebars(spark):
                  f'<div class="comments-open"><article><p>The long main text</p><div class=share>no</div></article></div>{side}',
                  "<aside><article>side</article></aside><main><p>The long main text</p></main>"):
         assert texts_of(spark, [f"<body>{page}</body>"]) == ["The long main text"]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<body><h1>Heading</h1><div><p>Only text</p></div></body>"
+    for n in (1, 2, 3, 5):
+        assert texts_of(spark, [page] * n) == ["Heading\nOnly text"] * n
+    different = [f"<body><h1>Site</h1><div><p>Text {i}</p></div></body>" for i in range(3)]
+    assert texts_of(spark, different) == [f"Text {i}" for i in range(3)]
