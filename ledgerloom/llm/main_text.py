@@ -10,10 +10,13 @@ a wrapper stays small however many pages it has seen, and two wrappers can be
 aligned just like a wrapper and a page.  Each task folds its own pages; the
 few partial wrappers of a host are then aligned with each other.
 
-The wrapper tells which slots are the article: those inside ``article`` (or
-``main``) elements, or else all of the body, without the elements that are
-menus, headers, footers, sidebars, notices, adverts, forms or comments by name
-or class, and without slots that are mostly links or the same on every page.
+The wrapper tells which slots are the article: those whose text varies, while
+slots with the same text on every page that has them, optional ones included,
+are the template's.  Copies of an article count as one page.
+Names supplement this: slots are sought inside ``article`` (or ``main``)
+elements, or else in all of the body, without the elements that are menus,
+headers, footers, sidebars, notices, adverts, forms or comments by name or
+class, and in the body without slots that are mostly links.
 """
 
 from __future__ import annotations
@@ -130,6 +133,21 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     return out
 
 
+def _in_root(path: tuple[str, ...]) -> bool:
+    return any(x.split(".")[0] in ROOTS for x in path)
+
+
+def _content_keys(blocks: list[tuple[tuple[str, ...], str, int]]) -> list[str]:
+    """Hashes of a page's text inside ``ROOTS`` and of all its text, without
+    links and the elements that are dropped by name."""
+    def content(path: tuple[str, ...]) -> bool:
+        return not any({*x.split(".")} & (DROPPED | MARKERS) - LAYOUT for x in path)
+
+    own = [(path, text) for path, text, linked in blocks if 2 * linked <= len(text) and content(path)]
+    parts = [text for path, text in own if _in_root(path)], [text for _, text in own]
+    return [hashlib.blake2b("\n".join(x).encode("utf-8", "replace"), digest_size=8).hexdigest() for x in parts]
+
+
 class Wrapper:
     """One element of a wrapper: its children in groups, and its text slot.
 
@@ -190,8 +208,7 @@ class Wrapper:
         """Aligns a page, given as its blocks of text."""
         page = Wrapper()
         page.seen = 1
-        own = "\n".join(text for _, text, linked in blocks if 2 * linked <= len(text))
-        key = hashlib.blake2b(own.encode("utf-8", "replace"), digest_size=8).hexdigest()
+        inside, whole = _content_keys(blocks)
         open_path: tuple[str, ...] = ()
         nodes, orders = [page], [[]]
         for path, text, linked in blocks:
@@ -211,7 +228,7 @@ class Wrapper:
                 child.seen += 1
                 nodes.append(child)
                 orders.append([])
-            nodes[-1].add_text(text, linked, key)
+            nodes[-1].add_text(text, linked, inside if _in_root(path) else whole)
             open_path = path
         while nodes:
             nodes.pop().align(orders.pop())
@@ -277,9 +294,13 @@ def article_slots(wrapper: Wrapper) -> dict[str, list[str]]:
     role of which it has any: ``article`` and ``main`` elements, the same inside
     an element that is dropped elsewhere but holds most of the text, ``body``."""
     slots, holders = list(wrapper.slots()), _holders(wrapper)
-    out = {root: ["/".join(p) for p, _ in slots if _is_article(p, root, holders)] for root in ROOTS}
-    out |= {f"held {root}": ["/".join(p) for p, _ in slots if _is_article(p, root, holders, True)] for root in ROOTS}
-    out["body"] = ["/".join(p) for p, s in slots if _is_article(p, None, holders) and 2 * s.linked <= s.chars and not (s.fixed and len(s.pages) >= FEW)]
+
+    def varying(found: list[tuple[tuple[str, ...], Wrapper]]) -> list[str]:
+        return ["/".join(p) for p, s in found if not (s.fixed and len(s.pages) >= FEW)]
+
+    out = {root: varying([(p, s) for p, s in slots if _is_article(p, root, holders)]) for root in ROOTS}
+    out |= {f"held {root}": varying([(p, s) for p, s in slots if _is_article(p, root, holders, True)]) for root in ROOTS}
+    out["body"] = varying([(p, s) for p, s in slots if _is_article(p, None, holders) and 2 * s.linked <= s.chars])
     return out
 
 

@@ -74,3 +74,9 @@ def test_copies_of_a_page_keep_their_text(spark):
         assert texts_of(spark, [page] * n) == ["Heading\nOnly text"] * n
     different = [f"<body><h1>Site</h1><div><p>Text {i}</p></div></body>" for i in range(3)]
     assert texts_of(spark, different) == [f"Text {i}" for i in range(3)]
+
+
+def test_template_text_inside_articles_goes(spark):
+    page = lambda i: (f"<body><article><h1>Title {i}</h1><section><p>Text {i}</p></section>" + "<section><h3>Read on paper</h3></section>" * (i % 4 > 0)
+                      + "<div>Written by our staff</div></article></body>")
+    assert texts_of(spark, [page(i) for i in range(8)]) == [f"Title {i}\nText {i}" for i in range(8)]
