@@ -15,7 +15,7 @@ pairs are not searched.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,6 +94,12 @@ def _text_pairs(text: Column) -> Column:
     return F.filter(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b)), lambda p: p.isNotNull())
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``.  As the element of an array, a value used many times is
+    made only once, wherever Spark moves the expression."""
+    return F.element_at(F.transform(F.array(value), then), 1)
+
+
 def _strings(values: Sequence[str]) -> Column:
     return F.split(F.lit(",".join(values)), ",")
 
@@ -114,7 +120,7 @@ def _scored(own: Column, start: Column, stop: Column, pairs: Column, n_pairs: Co
         return F.struct(F.round(common - threshold * both, 6).alias("excess"), (-rank).alias("rank"), (-start).alias("start"), (-stop).alias("stop"),
                         (common / both).alias("similarity"))
 
-    return F.element_at(F.transform(F.array(F.slice(own, start + 1, stop - start + 1)), score), 1)
+    return _once(F.slice(own, start + 1, stop - start + 1), score)
 
 
 def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -135,17 +141,13 @@ def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     short_rare, long_rare = ({p for _, n in some for p in n.rare} for some in (short, long))
     least = min((n.hints for _, n in long), default=0)
 
-    def likely(own: Column) -> Column:
-        found = F.exists(own, lambda p: p.isin(short_rare)) if short else F.lit(False)
-        return found | (F.size(F.filter(own, lambda p: p.isin(long_rare))) >= least) if long else found
+    def likely(hits: Column) -> Column:
+        return F.exists(hits, lambda p: p.isin(short_rare)) | ((F.size(hits) >= least) if long else F.lit(False))
 
-    # As the element of an array, a value used many times is made only once.
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    source = source.where(F.exists(F.array(_text_pairs(F.col("text"))), likely)).withColumn("own", _text_pairs(F.col("text")))
-    source = source.withColumns({"near": _places(F.col("own"), {p for _, n in short for p in n.pairs}), "far": _places(F.col("own"), long_rare)})
-    own = F.col("own")
+    source = source.where(_once(F.filter(_text_pairs(F.col("text")), lambda p: p.isin(short_rare | long_rare)), likely))
 
-    def short_stretches(notice: Column) -> Column:
+    def short_stretches(own: Column, near: Column, notice: Column) -> Column:
         """The best stretch from each shared pair on, if any."""
         def search(at: Column) -> Column:
             def best(start: Column, i: Column) -> Column:
@@ -153,33 +155,39 @@ def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                 return F.array_max(F.transform(stops, lambda stop: _scored(own, start, stop, notice["pairs"], F.size(notice["pairs"]), notice["rank"], threshold)))
             return F.transform(at, best)
 
-        at = F.transform(F.filter("near", lambda x: F.array_contains(notice["pairs"], x["pair"])), lambda x: x["place"])
+        at = F.transform(F.filter(near, lambda x: F.array_contains(notice["pairs"], x["pair"])), lambda x: x["place"])
         return F.flatten(F.transform(F.array(at), search))
 
-    def long_stretches(rank: int, notice: _Notice) -> Column:
+    def long_stretches(own: Column, far: Column, rank: int, notice: _Notice) -> Column:
         """Stretches placed by the rare pairs."""
         rare, offsets = _strings([*notice.rare]), _strings([str(i) for i in notice.rare.values()]).cast("array<int>")
-        mine = F.filter("far", lambda x: F.array_contains(rare, x["pair"]))
+        mine = F.filter(far, lambda x: F.array_contains(rare, x["pair"]))
         starts = F.array_distinct(F.transform(mine, lambda x: F.greatest(F.lit(0), x["place"] - F.element_at(offsets, F.array_position(rare, x["pair"]).cast("int")))))
         last = F.size(own) - 1
         found = F.transform(starts, lambda start: _scored(own, start, F.least(last, start + len(notice.order) - 1), _strings(notice.pairs),
                                                           F.lit(len(notice.pairs)), F.lit(rank), threshold))
-        return F.when(F.size("far") >= notice.hints, F.when(F.size(F.array_distinct(F.transform(mine, lambda x: x["pair"]))) >= notice.hints, found))
+        return F.when(F.size(far) >= notice.hints, F.when(F.size(F.array_distinct(F.transform(mine, lambda x: x["pair"]))) >= notice.hints, found))
+
+    def stretches(own: Column, near: Column, far: Column) -> Column:
+        parts = [long_stretches(own, far, i, n) for i, n in long]
+        if short:
+            table = F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(n.shared).alias("shared"), F.lit(n.longest).alias("longest"), _strings(n.pairs).alias("pairs"))
+                              for i, n in short])
+            parts.append(F.flatten(F.transform(table, lambda notice: short_stretches(own, near, notice))))
+        found = F.flatten(F.filter(F.array(*parts), lambda x: x.isNotNull()))
+        return F.sort_array(F.filter(found, lambda x: x["excess"] >= 0), asc=False)
 
-    parts = [long_stretches(i, n) for i, n in long]
-    if short:
-        table = F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(n.shared).alias("shared"), F.lit(n.longest).alias("longest"), _strings(n.pairs).alias("pairs"))
-                          for i, n in short])
-        parts.append(F.flatten(F.transform(table, short_stretches)))
-    found = F.flatten(F.filter(F.array(*parts), lambda x: x.isNotNull()))
-    found = source.select("id", "text", F.sort_array(F.filter(found, lambda x: x["excess"] >= 0), asc=False).alias("found")).where(F.size("found") > 0)
+    short_pairs = {p for _, n in short for p in n.pairs}
+    found = _once(_text_pairs(F.col("text")), lambda own: _once(_places(own, short_pairs), lambda near: _once(
+        _places(own, long_rare), lambda far: stretches(own, near, far))))
 
     # Places count pairs: a stretch has one word more, and may share no word with another.
     apart = lambda a, b: (-a["stop"] + 1 < -b["start"]) | (-b["stop"] + 1 < -a["start"])
-    taken = F.aggregate("found", F.slice("found", 1, 0), lambda kept, x: F.when(F.forall(kept, lambda k: apart(k, x)), F.concat(kept, F.array(x))).otherwise(kept))
+    taken = _once(found, lambda some: F.aggregate(some, F.slice(some, 1, 0), lambda kept, x: F.when(
+        F.forall(kept, lambda k: apart(k, x)), F.concat(kept, F.array(x))).otherwise(kept)))
     pieces = F.split("text", r"(?<=\P{L})(?=\p{L})")
     skipped = F.col("text").rlike(r"^\P{L}").cast("int")
-    rows = found.select("id", pieces.alias("pieces"), skipped.alias("skipped"), F.explode(taken).alias("best"))
+    rows = source.select("id", pieces.alias("pieces"), skipped.alias("skipped"), F.explode(taken).alias("best"))
     start, stop = -F.col("best.start") + F.col("skipped"), -F.col("best.stop") + F.col("skipped")
     before = F.array_join(F.slice("pieces", 1, start), "")
     written = F.array_join(F.slice("pieces", start + 1, stop - start + 2), "")
