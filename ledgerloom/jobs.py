@@ -9,15 +9,20 @@ read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.operators.dedupe import LOAD_TS
 from ledgerloom.operators.layout import table_statistics as record_statistics
-from ledgerloom.plans import cleanse, facts, kpis, pipeline, planning, quality, rejects, reports
+from ledgerloom.plans import cleanse, facts, history, incremental, kpis, order_flow, pipeline, planning, quality, rejects, reports
 from ledgerloom.plans.model import DIMENSION_TABLES, FACT_TABLES, SILVER_TABLES, WarehouseModel
 from ledgerloom.sources.catalog import Warehouse
-from ledgerloom.sources.raw import parquet_folder
+from ledgerloom.session import scratch_dir
+from ledgerloom.sources.raw import TableSource, parquet_folder
+from ledgerloom.streaming import monthly_sales
 
 
 def model_for(spark: SparkSession, source_dir: str, **kwargs) -> WarehouseModel:
@@ -64,6 +69,13 @@ usage_decision_rollup = _silver("usage_decision_rollup")
 clean_forecast_snapshot = _silver("clean_forecast_snapshot")
 
 
+def po_schedule_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores and returns scheduled quantity and latest schedule date per order
+    item."""
+    rollup = cleanse.po_schedule_rollup(parquet_folder(spark, source_dir)("eket"))
+    return Warehouse(spark).overwrite(rollup, "silver", "po_schedule_rollup")
+
+
 def clean_supplier_master(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suppliers seen on order headers, described from their orders."""
     return cleanse.clean_supplier_master(parquet_folder(spark, source_dir)("ekko"))
@@ -136,6 +148,13 @@ def inventory_month_end_stock(spark: SparkSession, source_dir: str) -> DataFrame
     return wh.overwrite(fact, "gold", "fact_inventory_month_end_stock", partition_by=("date_key",))
 
 
+def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores and returns the product dimension with all earlier versions."""
+    wh = Warehouse(spark)
+    periods = history.product_history(parquet_folder(spark, source_dir)("mara"), storing_model(spark, source_dir, wh).dim_product)
+    return wh.overwrite(periods, "gold", "product_history")
+
+
 # -- reports --------------------------------------------------------------
 
 def open_po_by_supplier_currency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,6 +182,18 @@ def supplier_delivery_performance(spark: SparkSession, source_dir: str) -> DataF
         m.clean_po_item, m.clean_po_header, m.clean_material_plant, cleanse.order_history_lines(m.raw("ekbe")))
 
 
+def receipt_to_invoice_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipts matched with invoices per order item, first in first out."""
+    return order_flow.receipt_to_invoice_days(cleanse.order_history_lines(parquet_folder(spark, source_dir)("ekbe")))
+
+
+def stock_value_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changes in month-end stock value, explained by quantity and price."""
+    raw = parquet_folder(spark, source_dir)
+    return history.stock_value_change(
+        cleanse.clean_stock_history(raw("mardh")), cleanse.clean_batch_stock_history(raw("mchbh")), cleanse.clean_valuation_history(raw("mbewh")))
+
+
 def inspection_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Defect rate and days to decision per plant, month and usage decision."""
     m = model_for(spark, source_dir)
@@ -371,6 +402,41 @@ def silver_cleanse(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.silver_cleanse(parquet_folder(spark, source_dir), Warehouse(spark))
 
 
+#: Load times (UTC) at which the incremental job splits the raw rows by default.
+LOAD_ENDS = (dt.datetime(2026, 1, 1), dt.datetime(2026, 7, 9), dt.datetime(2026, 7, 15, 12))
+
+
+def loads_by_time(raw: TableSource, ends: Sequence[dt.datetime]) -> list[TableSource]:
+    """The raw tables as one load up to each of ``ends`` (itself excluded) and
+    one for the rest."""
+    at = [F.timestamp_micros(F.lit(int(end.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000)) for end in ends]
+
+    def load(first: int) -> TableSource:
+        def read(name: str) -> DataFrame:
+            rows = raw(name)
+            if first > 0:
+                rows = rows.where(F.col(LOAD_TS) >= at[first - 1])
+            return rows.where(F.col(LOAD_TS) < at[first]) if first < len(at) else rows
+
+        return read
+
+    return [load(i) for i in range(len(ends) + 1)]
+
+
+def silver_incremental_load(spark: SparkSession, source_dir: str, ends: Sequence[dt.datetime] = LOAD_ENDS) -> DataFrame:
+    """Builds the cleansed layer from the first load and brings it up to date
+    with each later one; returns rows and totals of every table after each."""
+    return incremental.run_loads(loads_by_time(parquet_folder(spark, source_dir), ends), Warehouse(spark))
+
+
+def monthly_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales kept current from a stream of raw actuals."""
+    folder, schema = scratch_dir(spark, "monthly-sales"), parquet_folder(spark, source_dir)("demand_actual").schema
+    # As a pattern, the path may be a single file; a stream's plain path may not.
+    monthly_sales.update_monthly_sales(spark, f"{source_dir.rstrip('/')}/{{demand_actual.parquet}}", folder, schema)
+    return monthly_sales.read_monthly_sales(spark, folder)
+
+
 def gold_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores every dimension and returns rows and greatest key of each."""
     return pipeline.gold_dimensions(model_for(spark, source_dir), Warehouse(spark))

@@ -34,6 +34,15 @@ def latest_version(df: DataFrame, keys: Mapping[str, Column],
     name as cleaned, in place of a raw column of that name.  Filters on keys
     thus reach the rows before the shuffle.
     """
+    key_names = {name: f"_key{i}" for i, name in enumerate(keys)}
+    best, columns = _picked(df, dict(zip(key_names.values(), keys.values())), raw_columns, ts_column)
+    columns |= {name: F.col(key) for name, key in key_names.items()}
+    return best.select(*[value.alias(name) for name, value in columns.items()])
+
+
+def _picked(df: DataFrame, keys: Mapping[str, Column], raw_columns: Sequence[str] | None,
+            ts_column: str) -> tuple[DataFrame, dict[str, Column]]:
+    """The winning row of each key as a struct, and the raw columns in it."""
     if raw_columns is None:
         raw_columns = [c for c in df.columns if c != ts_column]
     order_fields = [(-F.unix_micros(F.col(ts_column))).alias("t")]
@@ -41,13 +50,34 @@ def latest_version(df: DataFrame, keys: Mapping[str, Column],
         order_fields.append(F.col(name).isNull().alias(f"n{i}"))
         order_fields.append(F.col(name).alias(f"v{i}"))
     order_fields.append(F.col(ts_column).alias("ts"))
-    key_names = {name: f"_key{i}" for i, name in enumerate(keys)}
-    keyed = df.select(
-        *[expr.alias(key_names[name]) for name, expr in keys.items()],
-        F.struct(*order_fields).alias("_pick"),
-    )
-    best = keyed.groupBy(*key_names.values()).agg(F.min("_pick").alias("_pick"))
+    keyed = df.select(*[expr.alias(name) for name, expr in keys.items()], F.struct(*order_fields).alias("_pick"))
+    best = keyed.groupBy(*keys).agg(F.min("_pick").alias("_pick"))
     columns = {name: F.col(f"_pick.v{i}") for i, name in enumerate(raw_columns)}
-    columns |= {name: F.col(key) for name, key in key_names.items()}
-    columns[ts_column] = F.col("_pick.ts")
-    return best.select(*[value.alias(name) for name, value in columns.items()])
+    return best, columns | {ts_column: F.col("_pick.ts")}
+
+
+def latest_rows(df: DataFrame, keys: Mapping[str, Column], ts_column: str = LOAD_TS) -> DataFrame:
+    """The rows that the latest-load rule picks, as they were extracted.
+    Applied again to its own results and newer rows, in any order, it gives
+    what it would have given for all rows at once."""
+    best, columns = _picked(df, {f"_key{i}": expr for i, expr in enumerate(keys.values())}, None, ts_column)
+    return best.select(*[columns[name].alias(name) for name in df.columns])
+
+
+def with_clean_keys(df: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """Like ``latest_version`` for rows of which every key has only one."""
+    return df.withColumns(dict(keys))
+
+
+def merged_latest(stored: DataFrame, new: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """``latest_rows`` of both tables, where ``stored`` has one row per key.
+    Rows whose keys do not occur in ``new`` are not compared; where few keys
+    do, Spark sends these to the stored rows instead of shuffling all."""
+    key = F.struct(*[expr.alias(f"k{i}") for i, expr in enumerate(keys.values())])
+    arrived = latest_rows(new, keys)
+    touched = arrived.select(key.alias("_touched"))
+    held = stored.withColumn("_held", key)
+    same = F.col("_held") == F.col("_touched")
+    untouched = held.join(touched, same, "left_anti").drop("_held")
+    again = held.join(touched, same, "left_semi").drop("_held")
+    return untouched.unionByName(latest_rows(again.unionByName(arrived), keys))

@@ -6,11 +6,16 @@ chosen by the latest-load rule of :mod:`ledgerloom.operators.dedupe`.  Keys
 are cleaned *before* deduplication, so ``7``, `` 7`` and
 ``000000000000000007`` are one material.  Values are cleaned only on the
 winning rows, after the shuffle.
+
+``pick`` replaces the latest-load rule where the rows at hand are known to be
+the latest already (see :mod:`ledgerloom.plans.incremental`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.cleaning import (
@@ -29,10 +34,33 @@ from ledgerloom.operators.dedupe import LOAD_TS, latest_version
 
 SNAPSHOT_LAGS = tuple(range(1, 13))
 
-
-def clean_material(mara: DataFrame) -> DataFrame:
+Pick = Callable[[DataFrame, Mapping[str, Column]], DataFrame]
+
+
+def business_key(source: str) -> dict[str, Column]:
+    """The cleaned key of an extract, of which one row is kept."""
+    order_item = {"ebeln": trim_spaces("ebeln"), "ebelp": trim_spaces("ebelp")}
+    stock = {"matnr": pad_material("matnr"), "werks": trim_spaces("werks"), "lgort": trim_spaces("lgort")}
+    demand = {"material": pad_material("material"), "market": trim_spaces("market"), "period_date": period_to_date("period")}
+    return {
+        "mara": {"matnr": pad_material("matnr")},
+        "marc": {"matnr": pad_material("matnr"), "werks": trim_spaces("werks")},
+        "mard": stock,
+        "mchb": stock | {"charg": trim_spaces("charg")},
+        "mbew": {"matnr": pad_material("matnr"), "bwkey": trim_spaces("bwkey")},
+        "ekko": {"ebeln": trim_spaces("ebeln")},
+        "ekpo": order_item,
+        "ekbe": {"gjahr": trim_spaces("gjahr"), "belnr": trim_spaces("belnr"), "buzei": trim_spaces("buzei")},
+        "eket": order_item | {"etenr": trim_spaces("etenr")},
+        "qals": {"prueflos": trim_spaces("prueflos")},
+        "demand_actual": demand,
+        "demand_forecast": demand,
+    }[source]
+
+
+def clean_material(mara: DataFrame, pick: Pick = latest_version) -> DataFrame:
     """Material master, one row per padded material number."""
-    rows = latest_version(mara, {"matnr": pad_material("matnr")})
+    rows = pick(mara, business_key("mara"))
     return rows.select(
         "matnr",
         "mtart", "matkl", "meins",
@@ -41,10 +69,10 @@ def clean_material(mara: DataFrame) -> DataFrame:
     )
 
 
-def clean_material_plant(marc: DataFrame) -> DataFrame:
+def clean_material_plant(marc: DataFrame, pick: Pick = latest_version) -> DataFrame:
     """Plant view of materials: lead times, safety stock and the boolean
     batch-management flag (true exactly for ``X``)."""
-    rows = latest_version(marc, {"matnr": pad_material("matnr"), "werks": trim_spaces("werks")})
+    rows = pick(marc, business_key("marc"))
     return rows.select(
         "matnr",
         "werks",
@@ -57,11 +85,9 @@ def clean_material_plant(marc: DataFrame) -> DataFrame:
     )
 
 
-def clean_stock(mard: DataFrame) -> DataFrame:
+def clean_stock(mard: DataFrame, pick: Pick = latest_version) -> DataFrame:
     """Plain (non-batch) stock per material, plant and storage location."""
-    rows = latest_version(mard, {
-        "matnr": pad_material("matnr"), "werks": trim_spaces("werks"), "lgort": trim_spaces("lgort"),
-    })
+    rows = pick(mard, business_key("mard"))
     return rows.select(
         "matnr",
         "werks",
@@ -73,12 +99,9 @@ def clean_stock(mard: DataFrame) -> DataFrame:
     )
 
 
-def clean_batch_stock(mchb: DataFrame) -> DataFrame:
+def clean_batch_stock(mchb: DataFrame, pick: Pick = latest_version) -> DataFrame:
     """Batch stock per material, plant, storage location and batch."""
-    rows = latest_version(mchb, {
-        "matnr": pad_material("matnr"), "werks": trim_spaces("werks"),
-        "lgort": trim_spaces("lgort"), "charg": trim_spaces("charg"),
-    })
+    rows = pick(mchb, business_key("mchb"))
     return rows.select(
         "matnr",
         "werks",
@@ -97,10 +120,10 @@ def effective_unit_cost(price, price_unit):
     return F.round(F.try_divide(price, price_unit), 6).cast("decimal(38,6)")
 
 
-def clean_valuation(mbew: DataFrame) -> DataFrame:
+def clean_valuation(mbew: DataFrame, pick: Pick = latest_version) -> DataFrame:
     """Material valuation per material and valuation area, with the
     effective unit cost ``stprs / peinh``."""
-    rows = latest_version(mbew, {"matnr": pad_material("matnr"), "bwkey": trim_spaces("bwkey")})
+    rows = pick(mbew, business_key("mbew"))
     typed = rows.select(
         "matnr",
         "bwkey",
@@ -116,10 +139,10 @@ def clean_valuation(mbew: DataFrame) -> DataFrame:
     )
 
 
-def clean_po_item(ekpo: DataFrame) -> DataFrame:
+def clean_po_item(ekpo: DataFrame, pick: Pick = latest_version) -> DataFrame:
     """Purchase-order items, orphans included; item text is kept byte for
     byte."""
-    rows = latest_version(ekpo, {"ebeln": trim_spaces("ebeln"), "ebelp": trim_spaces("ebelp")})
+    rows = pick(ekpo, business_key("ekpo"))
     return rows.select(
         "ebeln",
         "ebelp",
@@ -135,10 +158,10 @@ def clean_po_item(ekpo: DataFrame) -> DataFrame:
     )
 
 
-def clean_po_header(ekko: DataFrame) -> DataFrame:
+def clean_po_header(ekko: DataFrame, pick: Pick = latest_version) -> DataFrame:
     """Purchase-order headers: supplier padded to 10, currency trimmed with
     its case kept, order date parsed."""
-    rows = latest_version(ekko, {"ebeln": trim_spaces("ebeln")})
+    rows = pick(ekko, business_key("ekko"))
     return rows.select(
         "ebeln",
         "bukrs", "bsart",
@@ -149,19 +172,17 @@ def clean_po_header(ekko: DataFrame) -> DataFrame:
     )
 
 
-def order_history_lines(ekbe: DataFrame) -> DataFrame:
+def order_history_lines(ekbe: DataFrame, pick: Pick = latest_version) -> DataFrame:
     """Order history lines, one version per document line (fiscal year,
     document, line) by the latest-load rule, with trimmed order and item
     numbers and the quantity as a decimal."""
-    lines = latest_version(ekbe, {
-        "gjahr": trim_spaces("gjahr"), "belnr": trim_spaces("belnr"), "buzei": trim_spaces("buzei"),
-    })
+    lines = pick(ekbe, business_key("ekbe"))
     return lines.withColumns({
         "ebeln": trim_spaces("ebeln"), "ebelp": trim_spaces("ebelp"), "menge": to_decimal("menge"),
     })
 
 
-def po_delivery_rollup(ekbe: DataFrame) -> DataFrame:
+def po_delivery_rollup(ekbe: DataFrame, pick: Pick = latest_version) -> DataFrame:
     """Delivered quantity per order item over its whole order history.
 
     One version per document line (fiscal year, document, line) is kept by
@@ -170,7 +191,7 @@ def po_delivery_rollup(ekbe: DataFrame) -> DataFrame:
     all add).  Unparsable quantities are skipped.
     """
     return (
-        order_history_lines(ekbe).select("ebeln", "ebelp", "menge")
+        order_history_lines(ekbe, pick).select("ebeln", "ebelp", "menge")
         .groupBy("ebeln", "ebelp")
         .agg(
             F.sum("menge").cast("decimal(38,4)").alias("delivered_qty"),
@@ -179,14 +200,10 @@ def po_delivery_rollup(ekbe: DataFrame) -> DataFrame:
     )
 
 
-def clean_demand_actual(demand_actual: DataFrame) -> DataFrame:
+def clean_demand_actual(demand_actual: DataFrame, pick: Pick = latest_version) -> DataFrame:
     """Monthly sales actuals per material and market.  A later restatement
     replaces the earlier figure; ``period`` keeps the surviving raw text."""
-    rows = latest_version(demand_actual, {
-        "period_date": period_to_date("period"),
-        "material": pad_material("material"),
-        "market": trim_spaces("market"),
-    })
+    rows = pick(demand_actual, business_key("demand_actual"))
     return rows.select(
         "period_date",
         "material",
@@ -199,21 +216,17 @@ def clean_demand_actual(demand_actual: DataFrame) -> DataFrame:
     )
 
 
-def latest_demand_forecast(demand_forecast: DataFrame) -> DataFrame:
+def latest_demand_forecast(demand_forecast: DataFrame, pick: Pick = latest_version) -> DataFrame:
     """The raw forecast rows that survive the latest-load rule, with the
     cleaned keys ``period_date``, ``material`` (padded) and ``market``
     (trimmed).  All raw columns take part in ties."""
-    return latest_version(demand_forecast, {
-        "material": pad_material("material"),
-        "market": trim_spaces("market"),
-        "period_date": period_to_date("period"),
-    })
+    return pick(demand_forecast, business_key("demand_forecast"))
 
 
-def clean_demand_forecast(demand_forecast: DataFrame) -> DataFrame:
+def clean_demand_forecast(demand_forecast: DataFrame, pick: Pick = latest_version) -> DataFrame:
     """Monthly consensus, planning (IBP) and budget forecasts per material
     and market; future months and forecast-only markets included."""
-    return forecast_from_latest(latest_demand_forecast(demand_forecast))
+    return forecast_from_latest(latest_demand_forecast(demand_forecast, pick))
 
 
 def forecast_from_latest(latest: DataFrame) -> DataFrame:
@@ -246,16 +259,16 @@ def snapshots_from_latest(latest: DataFrame, lags=SNAPSHOT_LAGS) -> DataFrame:
     )
 
 
-def clean_forecast_snapshot(demand_forecast: DataFrame) -> DataFrame:
+def clean_forecast_snapshot(demand_forecast: DataFrame, pick: Pick = latest_version) -> DataFrame:
     """Forecast vintages in long form: one row per cleaned forecast row and
     parsable snapshot ``k`` = 1..12."""
-    return snapshots_from_latest(latest_demand_forecast(demand_forecast))
+    return snapshots_from_latest(latest_demand_forecast(demand_forecast, pick))
 
 
-def clean_inspection_lot(qals: DataFrame) -> DataFrame:
+def clean_inspection_lot(qals: DataFrame, pick: Pick = latest_version) -> DataFrame:
     """Inspection lots.  ``art`` (lot origin) passes unchanged, so `` 01``
     differs from ``01``."""
-    rows = latest_version(qals, {"prueflos": trim_spaces("prueflos")})
+    rows = pick(qals, business_key("qals"))
     return rows.select(
         "prueflos",
         "art",
@@ -372,18 +385,17 @@ def in_transit_by_period(march: DataFrame) -> DataFrame:
     )
 
 
-def po_schedule_rollup(eket: DataFrame) -> DataFrame:
-    """Scheduled quantity per order item and its latest schedule date (kept
-    as the extract's text, as the modelled system reports the "next" date).
-    A schedule line that was loaded again counts once, as last loaded."""
-    lines = latest_version(eket, {
-        "ebeln": trim_spaces("ebeln"), "ebelp": trim_spaces("ebelp"), "etenr": trim_spaces("etenr"),
-    })
+def po_schedule_rollup(eket: DataFrame, pick: Pick = latest_version) -> DataFrame:
+    """Scheduled quantity per order item and its latest schedule date, past
+    dates included, which the modelled system reports as the "next" one.  A
+    schedule line that was loaded again counts once, as last loaded."""
+    lines = pick(eket, business_key("eket"))
     return (
-        lines.select("ebeln", "ebelp", to_decimal("menge").alias("menge"), "eindt")
+        lines.select("ebeln", "ebelp", to_decimal("menge").alias("menge"), parse_compact_date("eindt").alias("eindt"))
         .groupBy("ebeln", "ebelp")
         .agg(F.sum("menge").cast("decimal(38,4)").alias("scheduled_qty"),
-             F.max("eindt").alias("next_schedule_date"))
+             F.max("eindt").alias("next_schedule_date"),
+             F.count(F.lit(1)).alias("schedule_lines"))
     )
 
 

@@ -12,7 +12,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "ledgerloom" / "plans" / "sql"
-RAW_TABLES = ("mara", "marc", "mard", "mchb", "mbew", "ekko", "ekpo", "ekbe", "qals", "qave",
+RAW_TABLES = ("mara", "marc", "mard", "mchb", "mbew", "ekko", "ekpo", "ekbe", "eket", "qals", "qave",
               "demand_actual", "demand_forecast")
 
 

@@ -229,10 +229,10 @@ def test_schedule_and_transit_rollups(spark):
     from ledgerloom.plans.cleanse import in_transit_by_period, po_schedule_rollup
     later = TS + dt.timedelta(hours=1)
     eket = spark.createDataFrame([("45", "10", "1", "3.000", "20240105", TS), ("45", "10", "1", "4.000", "20240105", later),
-                                  ("45 ", "10", "2", "6.000", "20240102", TS)],
+                                  ("45 ", "10", "2", "6.000", "20240102", TS), ("45", "10", "3", "1,0", "20240230", TS)],
                                  "ebeln string, ebelp string, etenr string, menge string, eindt string, ingestion_ts timestamp")
     r = po_schedule_rollup(eket).first()
-    assert (r.ebeln, r.scheduled_qty, r.next_schedule_date) == ("45", Dec(10), "20240105")
+    assert tuple(r) == ("45", "10", Dec(10), dt.date(2024, 1, 5), 3)
     march = spark.createDataFrame([("1", "P1 ", "2024", "01", "3.000", TS), ("001", "P1", "2024", "01", "4.000", TS + dt.timedelta(hours=1))],
                                   "matnr string, werks string, lfgja string, lfmon string, trame string, ingestion_ts timestamp")
     t = in_transit_by_period(march).collect()
