@@ -17,7 +17,22 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.dedupe import LOAD_TS
 from ledgerloom.operators.layout import table_statistics as record_statistics
-from ledgerloom.plans import cleanse, facts, history, incremental, kpis, order_flow, pipeline, planning, quality, rejects, reports
+from ledgerloom.plans import (
+    budget,
+    cleanse,
+    demand_analysis,
+    facts,
+    history,
+    incremental,
+    kpis,
+    order_flow,
+    pipeline,
+    planning,
+    quality,
+    rejects,
+    reports,
+    supply,
+)
 from ledgerloom.plans.model import DIMENSION_TABLES, FACT_TABLES, SILVER_TABLES, WarehouseModel
 from ledgerloom.sources.catalog import Warehouse
 from ledgerloom.session import scratch_dir
@@ -207,6 +222,22 @@ def stock_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
         m.clean_stock, m.clean_batch_stock, m.clean_material_plant, m.clean_demand_forecast, m.last_actual_month)
 
 
+def supply_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock per material and future month, from orders due and demand."""
+    m = model_for(spark, source_dir)
+    due = supply.open_items(m.clean_po_item, cleanse.order_history_lines(m.raw("ekbe")), cleanse.po_schedule_rollup(m.raw("eket")))
+    return supply.supply_projection(
+        m.clean_stock, m.clean_batch_stock, m.clean_material_plant, m.clean_demand_forecast, due, m.last_actual_month)
+
+
+def calendar_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores one mergeable summary per month and derives active customers and
+    receipt delays per month, quarter and year from these."""
+    m = model_for(spark, source_dir)
+    monthly = demand_analysis.monthly_activity(m.clean_demand_actual, cleanse.order_history_lines(m.raw("ekbe")), m.clean_po_header)
+    return demand_analysis.calendar_activity_summary(Warehouse(spark).overwrite(monthly, "gold", "monthly_activity"))
+
+
 # -- KPIs -----------------------------------------------------------------
 
 def drill_across(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -320,6 +351,34 @@ def forecast_kpis_by_material_group(spark: SparkSession, source_dir: str, years:
     return kpis.kpis_by_material_group(m.cells_with_lags, m.clean_material, m.last_actual_month, years, months)
 
 
+def forecast_value_added(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores a baseline forecast made from earlier sales and compares the
+    consensus with it."""
+    m = model_for(spark, source_dir)
+    baseline = Warehouse(spark).overwrite(demand_analysis.baseline_forecast(m.cells, m.last_actual_month), "gold", "baseline_forecast")
+    return demand_analysis.forecast_value_added(baseline)
+
+
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products in classes A, B and C by their share of revenue."""
+    return demand_analysis.product_abc_classes(model_for(spark, source_dir).clean_demand_actual)
+
+
+def sales_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months with unusual sales of a product in a market."""
+    return demand_analysis.sales_outliers(model_for(spark, source_dir).clean_demand_actual)
+
+
+def budget_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the budget broken down to products, and beside it which month and
+    market totals are met."""
+    m, wh = model_for(spark, source_dir), Warehouse(spark)
+    cells = wh.overwrite(budget.budget_cells(m.clean_demand_forecast, m.last_actual_month), "gold", "budget_cells")
+    fitted = wh.overwrite(budget.budget_breakdown(cells), "gold", "budget_breakdown")
+    wh.overwrite(budget.budget_totals(fitted), "gold", "budget_totals")
+    return fitted.select("material", "market", "period_date", "consensus_demand", "fitted_qty")
+
+
 # -- planning transformations ---------------------------------------------
 
 def unpivot_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
