@@ -10,7 +10,7 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,13 +44,16 @@ def model_for(spark: SparkSession, source_dir: str, **kwargs) -> WarehouseModel:
     return WarehouseModel(parquet_folder(spark, source_dir), **kwargs)
 
 
-def storing_model(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> WarehouseModel:
+def storing_model(spark: SparkSession, source_dir: str, warehouse: Warehouse, only: Collection[str] | None = None) -> WarehouseModel:
     """A model that stores each dimension on first use and goes on with the
     stored one.  Spark then knows its true size and broadcasts small ones,
-    however large the tables they were derived from."""
+    however large the tables they were derived from.  ``only`` names the
+    dimensions that the job reads; facts get no keys of the others."""
     model = model_for(spark, source_dir)
 
-    def stored(name: str) -> DataFrame:
+    def stored(name: str) -> DataFrame | None:
+        if only is not None and name not in only:
+            return None
         kept = warehouse.overwrite(model.dimension(name), "gold", name)
         setattr(model, name, kept)
         return kept
@@ -174,13 +177,13 @@ def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def open_po_by_supplier_currency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open order quantity and value per supplier and currency."""
-    m = storing_model(spark, source_dir, Warehouse(spark))
+    m = storing_model(spark, source_dir, Warehouse(spark), only=("dim_supplier", "dim_currency"))
     return reports.open_po_by_supplier_currency(m.fact_purchase_order, m.dim_supplier, m.dim_currency)
 
 
 def inventory_value_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current stock quantity and value per plant and material type."""
-    m = storing_model(spark, source_dir, Warehouse(spark))
+    m = storing_model(spark, source_dir, Warehouse(spark), only=("dim_location", "dim_product"))
     return reports.inventory_value_by_plant(m.fact_inventory, m.dim_location, m.dim_product)
 
 
@@ -421,7 +424,8 @@ def _facts(m: WarehouseModel) -> Mapping[str, DataFrame]:
 
 def check_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows with missing or unknown required keys."""
-    m = storing_model(spark, source_dir, Warehouse(spark))
+    m = storing_model(spark, source_dir, Warehouse(spark),
+                      only=("dim_product", "dim_customer", "dim_supplier", "dim_location", "dim_batch"))
     return quality.check_null_keys(_facts(m))
 
 
@@ -433,7 +437,7 @@ def check_duplicate_grain(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_negative_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Negative sales quantities and negative total stock."""
-    m = storing_model(spark, source_dir, Warehouse(spark))
+    m = storing_model(spark, source_dir, Warehouse(spark), only=())
     return quality.check_negative_measures(_facts(m))
 
 

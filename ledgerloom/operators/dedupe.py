@@ -45,7 +45,8 @@ def _picked(df: DataFrame, keys: Mapping[str, Column], raw_columns: Sequence[str
     """The winning row of each key as a struct, and the raw columns in it."""
     if raw_columns is None:
         raw_columns = [c for c in df.columns if c != ts_column]
-    order_fields = [(-F.unix_micros(F.col(ts_column))).alias("t")]
+    # A row without a load time loses to every dated one.
+    order_fields = [F.coalesce(-F.unix_micros(F.col(ts_column)), F.lit((1 << 63) - 1)).alias("t")]
     for i, name in enumerate(raw_columns):
         order_fields.append(F.col(name).isNull().alias(f"n{i}"))
         order_fields.append(F.col(name).alias(f"v{i}"))

@@ -64,15 +64,18 @@ def with_unknown_member(dim: DataFrame, values: Mapping[str, object]) -> DataFra
     return dim.unionByName(unknown)
 
 
-def lookup_key(df: DataFrame, dim: DataFrame, on: Mapping[str, str], dim_key: str,
+def lookup_key(df: DataFrame, dim: DataFrame | None, on: Mapping[str, str], dim_key: str,
                alias: str | None = None, unmatched: str = "unknown") -> DataFrame:
     """Lookup rule: maps natural-key columns of ``df`` (keys of ``on``) to the
     surrogate key ``dim_key`` of the dimension row whose columns (values of
     ``on``) are equal.  NULL or unmatched natural keys give -1, or NULL with
     ``unmatched="null"`` (for a model whose dimensions carry no unknown
     rows).  The row count of ``df`` is unchanged because dimension members
-    are unique."""
+    are unique.  Without a dimension the key is NULL and nothing is looked up,
+    for jobs that do not read it."""
     out = alias or dim_key
+    if dim is None:
+        return df.withColumn(out, F.lit(None).cast("long"))
     tmp = {f: f"_lk_{out}_{i}" for i, f in enumerate(on)}
     side = dim.filter(F.col(dim_key) != UNKNOWN_KEY).select(
         *[F.col(d).alias(tmp[f]) for f, d in on.items()],

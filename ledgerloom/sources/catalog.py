@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.sources.raw import TableSource
 
@@ -24,7 +27,24 @@ LAYERS = ("bronze", "silver", "gold")
 
 # Tables are replaced one at a time in a process, whose sessions share a catalog.
 _CATALOG_LOCK = threading.Lock()
-_TRACK_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+
+
+@contextmanager
+def _listing_folders(spark: SparkSession) -> Iterator[None]:
+    """Settings for tables of many small partitions: partitions are found in
+    the folder, not listed in the catalog, and a listing takes as many tasks as
+    a shuffle instead of one for every partition."""
+    wanted = {"spark.sql.hive.manageFilesourcePartitions": "false",
+              "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.conf.get("spark.sql.shuffle.partitions")}
+    with _CATALOG_LOCK:
+        before = {name: spark.conf.get(name) for name in wanted}
+        try:
+            for name, value in wanted.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
 
 
 def _builds(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
@@ -72,28 +92,29 @@ class Warehouse:
         number = int(builds[-1][0].split("-")[1]) + 1 if builds else 1
         build = f"{self.path(layer, name)}/build-{number:08d}-{uuid.uuid4().hex[:8]}"
         if partition_by and balance:
-            # Adaptive execution sizes the output: small partition values share
-            # a task and a hot value is split, so each value gets few files.
-            df = df.hint("rebalance", *partition_by)
+            # Writing many small partitions costs time by files, not by bytes, so
+            # the rows are dealt evenly to a fixed number of tasks.  Neighbouring
+            # values share a task and a hot value is split by the hash.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartitionByRange(tasks, *partition_by, F.xxhash64(*df.columns))
         df.write.partitionBy(*partition_by).parquet(build)
-        self._point_at(layer, name, build)
+        self._point_at(layer, name, build, df.schema, partition_by)
         # The types of partition columns are those of df, not guessed from paths.
-        stored = self.spark.read.schema(df.schema).parquet(build).select(*df.columns)
+        with _listing_folders(self.spark):
+            stored = self.spark.read.schema(df.schema).parquet(build).select(*df.columns)
         self._written[layer, name] = stored
         return stored
 
-    def _point_at(self, layer: str, name: str, build: str) -> None:
+    def _point_at(self, layer: str, name: str, build: str, schema: StructType | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Registers the files of a build as the table.  Given the schema, no
+        file is opened for it, so a table without rows can be registered too."""
         self.ensure_layer(layer)
         table = self.qualified(layer, name)
-        with _CATALOG_LOCK:
-            # Partitions are found in the folder, not listed in the catalog.
-            before = self.spark.conf.get(_TRACK_PARTITIONS)
-            self.spark.conf.set(_TRACK_PARTITIONS, "false")
-            try:
-                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-                self.spark.catalog.createTable(table, path=build, source="parquet")
-            finally:
-                self.spark.conf.set(_TRACK_PARTITIONS, before)
+        columns = f"({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in schema)})" if schema else ""
+        partitions = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        with _listing_folders(self.spark):
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"CREATE TABLE {table} {columns} USING parquet {partitions} LOCATION '{build}'")
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The table as this object wrote it, as the catalog has it, or else

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom import jobs
 from ledgerloom.plans import pipeline
 from ledgerloom.plans.model import FACT_TABLES
 from ledgerloom.sources.catalog import Warehouse
@@ -213,3 +214,33 @@ def test_layout_maintenance_keeps_every_row(spark, sample_dir):
         assert old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()
         assert report[name].rows_before == report[name].rows_after == old.count()
         assert report[name].statistics_recorded == (name in pipeline.ANALYSED_FACTS)
+
+
+def test_partitioned_table_without_rows(spark, scratch):
+    wh = Warehouse(spark, root=f"{scratch}/wh", prefix="t7_")
+    nothing = spark.createDataFrame([], "qty decimal(18,4), date_key int, name string")
+    stored = wh.overwrite(nothing, "gold", "fact", partition_by=("date_key",))
+    assert stored.dtypes == nothing.dtypes and stored.count() == 0 == spark.table(wh.qualified("gold", "fact")).count()
+
+
+def test_dates_are_shared_evenly_and_a_hot_one_is_split(spark, scratch):
+    wh = Warehouse(spark, root=f"{scratch}/wh", prefix="t8_")
+    rows = spark.range(40_000).selectExpr("id", "CAST(IF(id % 2 = 0, 20250101, 20250101 + id % 300) AS INT) AS date_key")
+    stored = wh.overwrite(rows, "gold", "fact", partition_by=("date_key",))
+    per_task = {}
+    for r in stored.groupBy(F.input_file_name().alias("file")).count().collect():
+        task = r.file.rsplit("/", 1)[1].split("-")[1]
+        per_task[task] = per_task.get(task, 0) + r["count"]
+    assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(per_task.values()) < 10_000
+    assert len([f for f in stored.inputFiles() if "date_key=20250101/" in f]) > 1
+    assert stored.exceptAll(rows).count() == 0 == rows.exceptAll(stored).count()
+
+
+def test_jobs_build_only_the_dimensions_that_they_read(spark, sample_dir, monkeypatch):
+    built = []
+    monkeypatch.setattr(Warehouse, "overwrite", lambda self, df, layer, name, **_: built.append(name) or df)
+    for job, read in ((jobs.check_negative_measures, set()), (jobs.open_po_by_supplier_currency, {"dim_supplier", "dim_currency"}),
+                      (jobs.inventory_value_by_plant, {"dim_location", "dim_product"})):
+        built.clear()
+        job(spark, sample_dir)
+        assert set(built) == read
