@@ -10,9 +10,12 @@ a wrapper stays small however many pages it has seen, and two wrappers can be
 aligned just like a wrapper and a page.  Each task folds its own pages; the
 few partial wrappers of a host are then aligned with each other.
 
-The wrapper tells which slots are the article: those whose text varies, while
-slots with the same text on every page that has them, optional ones included,
-are the template's.  Copies of an article count as one page.
+The wrapper tells which text is the article's.  A slot with the same text on
+every page that has it, optional ones included, is the template's, unless it is
+a heading and the expression goes on with varying text: then it is the
+article's own.  In a repeated group, such as an article's paragraphs, single
+sentences that no page of many lacks are the template's.  Copies of an article
+count as one page.
 Names supplement this: slots are sought inside ``article`` (or ``main``)
 elements, or else in all of the body, without the elements that are menus,
 headers, footers, sidebars, notices, adverts, forms or comments by name or
@@ -53,8 +56,13 @@ ENDS = {"p": BLOCKS - {"option", "optgroup"}, "li": {"li"}, "dt": {"dt", "dd"},
         "td": {"td", "th", "tr", "tbody"}, "th": {"td", "th", "tr", "tbody"}, "option": {"option", "optgroup"}, "head": {"body"}}
 EMPTY = frozenset({"hr"})
 ROOTS = ("article", "main")
+#: Elements that introduce what follows them.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup dt th caption legend figcaption summary".split())
 #: Different pages that must have the same text in a slot to make it a part of the template.
 FEW = 3
+#: The same for one text among others in a repeated group; it also needs this many words,
+#: and all such texts together may hold no more than this share of the group.
+MANY, SENTENCE, SHARED = 10, 5, 0.25
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -133,6 +141,10 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     return out
 
 
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
 def _in_root(path: tuple[str, ...]) -> bool:
     return any(x.split(".")[0] in ROOTS for x in path)
 
@@ -145,7 +157,7 @@ def _content_keys(blocks: list[tuple[tuple[str, ...], str, int]]) -> list[str]:
 
     own = [(path, text) for path, text, linked in blocks if 2 * linked <= len(text) and content(path)]
     parts = [text for path, text in own if _in_root(path)], [text for _, text in own]
-    return [hashlib.blake2b("\n".join(x).encode("utf-8", "replace"), digest_size=8).hexdigest() for x in parts]
+    return [_digest("\n".join(x)) for x in parts]
 
 
 class Wrapper:
@@ -154,11 +166,16 @@ class Wrapper:
     ``groups`` are lists of labels in page order; the labels of a group in
     ``repeated`` come any number of times in any order.  ``seen`` counts the
     element's occurrences, so a child seen less often than its parent is
-    optional.  ``pages`` marks up to ``FEW`` pages of different text that have
-    text here: copies of a page do not make its text a part of the template."""
+    optional.  ``after`` has the labels that come next after each one.
+    ``pages`` marks up to ``MANY`` pages of different text that have text here:
+    copies of a page do not make its text a part of the template.  ``common``
+    has digests and lengths of the sentences that all pages with text here
+    share, and ``shown`` the number of these pages."""
 
     def __init__(self):
-        self.seen = self.chars = self.linked = 0
+        self.seen = self.chars = self.linked = self.shown = 0
+        self.common: dict[str, int] = {}
+        self.after: dict[str, set[str]] = {}
         self.text: str | None = None
         self.fixed = True
         self.pages: set[str] = set()
@@ -184,7 +201,32 @@ class Wrapper:
                 at = place
             before = label
 
+    def close(self, labels: list[str]) -> None:
+        """Aligns all children of one occurrence."""
+        self.align(labels)
+        for label, following in zip(labels, labels[1:]):
+            self.after.setdefault(label, set()).add(following)
+
+    def varies(self) -> bool:
+        """Whether any text in the element differs between its occurrences."""
+        return (self.text is not None and not self.fixed) or any(c.varies() for c in self.children.values())
+
+    def introduces(self, label: str) -> bool:
+        """Whether a child is followed by varying text, fixed elements between
+        the two aside."""
+        seen, todo = {label}, [label]
+        while todo:
+            following = self.after.get(todo.pop(), set()) - seen
+            if any(self.children[x].varies() for x in following):
+                return True
+            seen |= following
+            todo += following
+        return False
+
     def add_text(self, text: str, linked: int, page: str) -> None:
+        self.shown = 1
+        if len(text.split(None, SENTENCE)) >= SENTENCE:
+            self.common[_digest(text)] = len(text)
         self.pages.add(page)
         self.fixed = self.fixed and self.text in (None, text)
         self.text = text if self.fixed else ""
@@ -194,10 +236,17 @@ class Wrapper:
     def merge(self, other: Wrapper) -> None:
         """Aligns another wrapper with this one."""
         self.align([x for g in other.groups for x in (g * 2 if g[0] in other.repeated else g)])
+        if self.shown and other.shown:
+            self.common = {k: n for k, n in self.common.items() if k in other.common}
+        elif other.shown:
+            self.common = dict(other.common)
+        for label, following in other.after.items():
+            self.after.setdefault(label, set()).update(following)
+        self.shown += other.shown
         self.seen += other.seen
         self.chars += other.chars
         self.linked += other.linked
-        self.pages = set(sorted(self.pages | other.pages)[:FEW])
+        self.pages = set(sorted(self.pages | other.pages)[:MANY])
         if other.text is not None:
             self.fixed = self.fixed and other.fixed and self.text in (None, other.text)
             self.text = other.text if self.fixed else ""
@@ -218,7 +267,7 @@ class Wrapper:
             if path == open_path and path:  # the same kind of block again
                 same -= 1
             while len(nodes) > same + 1:
-                nodes.pop().align(orders.pop())
+                nodes.pop().close(orders.pop())
             for label in path[same:]:
                 orders[-1].append(label)
                 child = nodes[-1].children.get(label)
@@ -231,7 +280,7 @@ class Wrapper:
             nodes[-1].add_text(text, linked, inside if _in_root(path) else whole)
             open_path = path
         while nodes:
-            nodes.pop().align(orders.pop())
+            nodes.pop().close(orders.pop())
         self.merge(page)
 
     def expression(self) -> str:
@@ -243,14 +292,16 @@ class Wrapper:
         return " ".join(parts)
 
     def dump(self) -> list:
-        return [self.seen, self.chars, self.linked, self.text, self.fixed, self.groups, sorted(self.pages), sorted(self.repeated),
+        return [self.seen, self.chars, self.linked, self.shown, self.common, self.text, self.fixed, self.groups,
+                {k: sorted(v) for k, v in self.after.items()}, sorted(self.pages), sorted(self.repeated),
                 {k: v.dump() for k, v in self.children.items()}]
 
     @classmethod
     def load(cls, data: list) -> Wrapper:
         out = cls()
-        *plain, pages, repeated, children = data
-        out.seen, out.chars, out.linked, out.text, out.fixed, out.groups = plain
+        *plain, after, pages, repeated, children = data
+        out.seen, out.chars, out.linked, out.shown, out.common, out.text, out.fixed, out.groups = plain
+        out.after = {k: set(v) for k, v in after.items()}
         out.pages = set(pages)
         out.repeated, out.children = set(repeated), {k: cls.load(v) for k, v in children.items()}
         return out
@@ -262,6 +313,31 @@ class Wrapper:
             yield from child.slots((*path, label))
 
 
+def template_texts(wrapper: Wrapper, path: tuple[str, ...]) -> list[str] | None:
+    """Digests of the texts in a slot that are the template's; None for all."""
+    elements = [wrapper]
+    for label in path:
+        elements.append(elements[-1].children[label])
+    slot = elements[-1]
+    if slot.fixed:
+        if len(slot.pages) < FEW:
+            return []
+        name = path[-1].split(".")[0] if path else ""
+        # Outside the article's element, the same first heading on all pages names the site.
+        if name not in HEADINGS or (name == "h1" and not _in_root(path)):
+            return None
+        # An element around the heading alone stands for it.
+        for parent, element, label in zip(elements[-2::-1], elements[:0:-1], reversed(path)):
+            if element.varies():
+                break
+            if parent.introduces(label) or (parent.text is not None and not parent.fixed):
+                return []
+        return None
+    shared = sum(slot.common.values()) * slot.shown
+    is_template = path and path[-1] in elements[-2].repeated and len(slot.pages) >= MANY and shared <= SHARED * slot.chars
+    return sorted(slot.common) if is_template else []
+
+
 def _holders(wrapper: Wrapper) -> set[tuple[str, ...]]:
     """Paths of the elements that hold at least half of all text outside links."""
     held: dict[tuple[str, ...], int] = {}
@@ -289,18 +365,20 @@ def _is_article(path: tuple[str, ...], root: str | None, holders: set[tuple[str,
     return not any(dropped(i) for i in range(len(path)))
 
 
-def article_slots(wrapper: Wrapper) -> dict[str, list[str]]:
-    """Paths of the slots to take, by role.  A page takes those of the first
-    role of which it has any: ``article`` and ``main`` elements, the same inside
-    an element that is dropped elsewhere but holds most of the text, ``body``."""
+def article_slots(wrapper: Wrapper) -> dict[str, dict[str, list[str]]]:
+    """The slots to take, by role: their paths, each with the digests of the
+    texts to leave out.  A page takes those of the first role of which it has
+    any: ``article`` and ``main`` elements, the same inside an element that is
+    dropped elsewhere but holds most of the text, ``body``."""
     slots, holders = list(wrapper.slots()), _holders(wrapper)
 
-    def varying(found: list[tuple[tuple[str, ...], Wrapper]]) -> list[str]:
-        return ["/".join(p) for p, s in found if not (s.fixed and len(s.pages) >= FEW)]
+    def own(found: list[tuple[str, ...]]) -> dict[str, list[str]]:
+        template = {"/".join(path): template_texts(wrapper, path) for path in found}
+        return {path: texts for path, texts in template.items() if texts is not None}
 
-    out = {root: varying([(p, s) for p, s in slots if _is_article(p, root, holders)]) for root in ROOTS}
-    out |= {f"held {root}": varying([(p, s) for p, s in slots if _is_article(p, root, holders, True)]) for root in ROOTS}
-    out["body"] = varying([(p, s) for p, s in slots if _is_article(p, None, holders) and 2 * s.linked <= s.chars])
+    out = {root: own([p for p, _ in slots if _is_article(p, root, holders)]) for root in ROOTS}
+    out |= {f"held {root}": own([p for p, _ in slots if _is_article(p, root, holders, True)]) for root in ROOTS}
+    out["body"] = own([p for p, s in slots if _is_article(p, None, holders) and 2 * s.linked <= s.chars])
     return out
 
 
@@ -355,18 +433,18 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     kind = source.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roles: dict[str, dict[str, set[str]]] = {}
+        roles: dict[str, dict[str, dict[str, list[str]]]] = {}
         for batch in batches:
             texts = []
             for page, slots in zip(batch.column("html"), batch.column("slots").to_pylist()):
                 if slots not in roles:
                     if len(roles) > 1000:
                         roles.clear()
-                    roles[slots] = {role: set(paths) for role, paths in json.loads(slots).items()}
+                    roles[slots] = json.loads(slots)
                 blocks = [("/".join(path), text) for path, text, _ in blocks_of(page.as_py() or "")]
                 taken: list[str] = []
                 for paths in roles[slots].values():
-                    taken = taken or [text for path, text in blocks if path in paths]
+                    taken = taken or [text for path, text in blocks if path in paths and not (paths[path] and _digest(text) in paths[path])]
                 texts.append("\n".join(taken))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 

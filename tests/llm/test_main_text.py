@@ -1,5 +1,6 @@
 """Main text of pages with known articles.  All pages are made up."""
 
+import json
 import random
 
 from ledgerloom.llm.main_text import Wrapper, blocks_of, extract_main_text, infer_wrappers
@@ -45,7 +46,7 @@ def test_partial_wrappers_agree_with_one(spark):
     pages = [made_page(rng, "<p>x</p>" * rng.randrange(1, 4)) for _ in range(30)]
     df = spark.createDataFrame([("http://h/", p) for p in pages], "url string, html string")
     one, many = (infer_wrappers(df.repartition(n)).first() for n in (1, 7))
-    assert one.pages == many.pages == 30 and set(one.slots) == set(many.slots)
+    assert one.pages == many.pages == 30 and json.loads(one.slots) == json.loads(many.slots)
 
 
 def test_deep_nesting_stays_small():
@@ -80,3 +81,27 @@ def test_template_text_inside_articles_goes(spark):
     page = lambda i: (f"<body><article><h1>Title {i}</h1><section><p>Text {i}</p></section>" + "<section><h3>Read on paper</h3></section>" * (i % 4 > 0)
                       + "<div>Written by our staff</div></article></body>")
     assert texts_of(spark, [page(i) for i in range(8)]) == [f"Title {i}\nText {i}" for i in range(8)]
+
+
+def recipe(i, note=""):
+    steps = "".join(f"<p>Step {j} of recipe {i} takes some time</p>" for j in range(i % 5 + 2))
+    return (f"<body><article><h1>Recipe {i}</h1><section><h2>Ingredients</h2><ul><li>Salt<li>Thing {i}</ul></section>"
+            f"<div><h2>Method</h2></div><section>{steps}{note}</section></article></body>")
+
+
+def test_headings_that_introduce_text_stay_however_many_pages_there_are(spark):
+    for n in (1, 4, 12):
+        for i, text in enumerate(texts_of(spark, [recipe(i) for i in range(n)])):
+            steps = [f"Step {j} of recipe {i} takes some time" for j in range(i % 5 + 2)]
+            assert text.split("\n") == [f"Recipe {i}", "Ingredients", "Salt", f"Thing {i}", "Method", *steps]
+
+
+def test_template_sentence_among_paragraphs_goes(spark):
+    note = "Read our letter every week"
+    pages = [recipe(i, f"<p>{note}</p>") for i in range(12)]
+    assert texts_of(spark, pages) == texts_of(spark, [recipe(i) for i in range(12)])
+    # A few pages do not tell; nor do versions of one article, which share most of their text.
+    assert all(note in text for text in texts_of(spark, pages[:4]))
+    story = "".join(f"<p>Paragraph {j} is the same in all versions</p>" for j in range(9))
+    versions = [f"<body><article>{story}<p>Version {i}</p></article></body>" for i in range(12)]
+    assert all(text.count("\n") == 9 for text in texts_of(spark, versions))
