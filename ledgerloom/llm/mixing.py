@@ -1,7 +1,7 @@
 """Mixing sources to target weights.
 
 Each source gets a budget of words.  Its documents are ordered by a random
-key made from their id, and taken in that order until the budget is spent; the
+key made from their id and text, and taken in that order until the budget is spent; the
 document at the cut gives only the words still missing.  A budget above the
 source's own size repeats it: full epochs first, then the cut.
 
@@ -18,11 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.identity import identified
 from ledgerloom.llm.scratch import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents per slice, about.
 SLICE_ROWS = 5_000
+#: What the mix says of each document.
+MEASURES = ("size", "source_size", "target", "taken")
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float], most_epochs: float) -> DataFrame:
@@ -60,15 +63,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_epoc
     and ``seed``.  Other columns are not read.
     """
     size = F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("bigint")
-    sized = stored(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), size.alias("size")), "sizes")
+    key = F.xxhash64(F.col(id_column), F.col(text_column), F.lit(seed))
+    sized = stored(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), size.alias("size"), key.alias("key")), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sources, weights, most_epochs), "targets")
     keyed = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
 
     slice_bits = max(0, (sized.count() // SLICE_ROWS).bit_length())
-    key = F.xxhash64(F.col("id"), F.lit(seed))
-    number = F.pmod(key, F.lit(1 << slice_bits))
-    keyed = keyed.withColumns({"key": F.xxhash64(key), "slice": number})
+    keyed = keyed.withColumns({"key": F.xxhash64("key"), "slice": F.pmod("key", F.lit(1 << slice_bits))})
     slices = keyed.groupBy("source_no", "slice").agg(F.sum("size").alias("slice_size"))
     earlier = Window.partitionBy("source_no").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = stored(slices.select("source_no", "slice", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("offset")), "slices")
@@ -84,6 +86,23 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_epoc
                          taken.cast("bigint").alias("taken"))
 
 
+def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", **mix) -> DataFrame:
+    """The documents that the mix takes words from, whole, with ``size``,
+    ``source_size``, ``target`` and ``taken`` (see ``mix_sources``), which
+    replace columns of these names.  Rows equal in id and text come back as one,
+    with the words taken from all of them."""
+    rows = identified(docs, id_column, text_column)
+    source = f"c{docs.columns.index(source_column)}"
+    shares = mix_sources(rows, id_column="row", source_column=source, text_column="text", **mix).groupBy("row").agg(
+        F.first("size").alias("size"), F.first("source_size").alias("source_size"), F.first("target").alias("target"),
+        F.sum("taken").alias("taken"), F.count("*").alias("n"))
+    shares = stored(shares.where("taken > 0").withColumnRenamed("row", "of"), "shares")
+    if not shares.where("n > 1").isEmpty():
+        rows = rows.dropDuplicates(["row"])
+    named = {f"c{i}": name for i, name in enumerate(docs.columns) if name not in MEASURES}
+    return rows.join(shares, F.col("row") == F.col("of")).select(*[F.col(c).alias(name) for c, name in named.items()], *MEASURES)
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of all sources takes from every document."""
     mixed = mix_sources(spark.read.parquet(f"{folder}/documents.parquet"))

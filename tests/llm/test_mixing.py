@@ -48,3 +48,22 @@ def test_sources_meet_their_targets(spark, monkeypatch, slice_rows):
 
 def test_empty_table(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_documents_come_back_whole_with_their_share(spark):
+    rows = [(i, f"word {i} " * (i % 7), "ab"[i % 2], "old", i) for i in range(60)] + [(None, f"no id {i}", "a", "old", i) for i in range(9)]
+    rows += [rows[5], rows[5], (5, "other text", "b", "old", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, taken string, row long")
+    got = mixing.mixed_documents(docs).collect()
+    assert got[0].asDict().keys() == {"doc_id", "text", "source", "row", "size", "source_size", "target", "taken"}
+    assert {tuple(r)[:3] for r in got} <= {r[:3] for r in rows} and len({tuple(r)[:3] for r in got}) == len(got)
+    for source in "ab":
+        own = [r for r in got if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.5
+
+
+def test_rows_without_an_id_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLICE_ROWS", 10)
+    docs = spark.createDataFrame([(None, f"text {i}", "a") for i in range(400)] + [(1, "x " * 400, "b")], "doc_id long, text string, source string")
+    taken = mixing.mix_sources(docs).where("source = 'a'").collect()
+    assert len(taken) == 400 and sum(r.taken for r in taken) == round(taken[0].target)
