@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm.decontaminate import drop_contaminated
-from ledgerloom.llm.mixing import mix_sources
+from ledgerloom.llm.mixing import mixed_documents
 from ledgerloom.llm.near_duplicates import keep_one_of_each
 from ledgerloom.llm.quality import keep_good_documents
 from ledgerloom.llm.scratch import stored
@@ -38,8 +38,8 @@ def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix: each document that it takes, with the number of words."""
-    return mix_sources(docs).where("taken > 0")
+    """The documents that the mix takes, with the number of words ``taken``."""
+    return mixed_documents(docs)
 
 
 STAGES = [
@@ -52,7 +52,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``."""
+    """The training corpus: what is left of ``documents`` after all stages,
+    secrets masked, with the number of words to take from each document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
