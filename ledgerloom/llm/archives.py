@@ -61,7 +61,7 @@ def warc_records(pages: DataFrame, id_column: str = "page_id", url_column: str =
     known = known.withColumns({"digest": F.sha2("payload", 256), "bytes": F.octet_length("payload")})
     copies = stored(known.where(F.col("bytes") >= REVISIT_BYTES).groupBy("digest").agg(
         F.min("id").cast("string").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"), "copies")
-    known = known.join(copies, "digest", "left").withColumn("revisit", F.coalesce(F.col("first") != F.col("name"), F.lit(False)))
+    known = known.join(copies, "digest", "left").withColumn("revisit", F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("name")))
 
     urn = lambda name: F.concat(F.lit("<urn:page:"), F.coalesce(name, F.lit("")), F.lit(":"), F.substring("digest", 1, 16), F.lit(">"))
     chunks = F.transform(_pieces(F.col("payload"), CHUNK_BYTES), lambda c: F.concat(
@@ -182,10 +182,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     # A record's segments are one page, so a group is as large as a page.
     grouped = segments.where("number IS NOT NULL").groupBy("origin").agg(
         *[F.max(F.when(F.col("number") == 1, F.col(n))).alias(n) for n in names], F.max("total").alias("total"),
-        F.array_sort(F.collect_set(F.struct("number", "block"))).alias("parts"))
+        F.array_sort(F.collect_set(F.struct("number", "block"))).alias("parts"), F.count_if(F.col("number") == 1).cast("int").alias("copies"))
     in_order = (F.element_at("parts", -1)["number"] == F.size("parts")) & (F.col("total") >= 0)
     joined = F.array_join(F.transform("parts", lambda p: _text(p["block"])), "").cast("binary")
-    grouped = grouped.select(*names, "total", F.when(in_order, joined).alias("block"))
+    whole = grouped.select(*names, "total", F.when(in_order, joined).alias("block"), "copies")
+    # A record that was written more than once comes back as often.
+    again = F.explode(F.array_repeat(F.lit(0), F.greatest("copies", F.lit(1))))
+    grouped = whole.select("*", again.alias("copy")).drop("copies", "copy")
     return alone.union(grouped).mapInArrow(decode, _WHOLE)
 
 
@@ -204,14 +207,16 @@ def archive_pages(pages: DataFrame, path: str, id_column: str = "page_id", url_c
     refers_to) of every page.
 
     The smallest id of equal payloads of ``REVISIT_BYTES`` or more keeps the
-    payload.  A NULL html is an empty payload, a NULL url is left out, and
-    rows equal in id and html are one record.  Other columns are not read."""
+    payload, and so do rows that repeat it whole; all others, without an id
+    too, refer to it.  Where no such row has an id, each keeps its payload.  A
+    NULL html is an empty payload and a NULL url is left out.  Every row is a
+    record.  Other columns are not read."""
     kind = pages.schema[id_column].dataType
     write_archives(warc_records(pages, id_column, url_column, html_column), path)
     read = read_archives(pages.sparkSession, path).where(F.assert_true("complete", F.concat(F.lit("damaged record "), F.col("record_id"))).isNull())
     page = lambda urn: F.nullif(F.regexp_extract(urn, "^<urn:page:(.*):[0-9a-f]{16}>$", 1), F.lit("")).cast(kind)
     return read.select(page("record_id").alias(id_column), "payload_bytes", F.regexp_replace("digest", "^sha256:", "").alias("payload_digest"),
-                       "record_type", page("refers_to").alias("refers_to")).distinct()
+                       "record_type", page("refers_to").alias("refers_to"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

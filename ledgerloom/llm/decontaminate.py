@@ -101,9 +101,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_
     items whose windows it holds.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z folded.
-    NULL and empty texts have no words and so no hits.  Rows equal in id and
-    words count as one document; rows that share only the id, NULL included,
-    stay apart.  Items without words are ignored; an item without an id marks
+    NULL and empty texts have no words and so no hits.  Repeated rows and rows
+    that share an id, NULL included, are documents of their own.  Items without words are ignored; an item without an id marks
     words but is not listed.  Other columns are not read.
     """
     windows = stored(item_windows(items, item_id_column, item_text_column), "item-windows")
@@ -135,7 +134,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_
     hits = marked.select("id", "text_key", "n_words", F.inline("windows")).join(by_window, ["length", "hash"], "left")
     span = F.when(F.col("items").isNotNull(), F.struct("start", (F.col("start") + F.col("length")).alias("stop")))
     found = hits.groupBy("id", "text_key", "n_words").agg(
-        F.array_sort(F.collect_set(span)).alias("spans"), F.collect_set("items").alias("items"))
+        F.array_sort(F.collect_set(span)).alias("spans"), F.collect_set("items").alias("items"),
+        F.count_if(F.col("length") == 0).cast("int").alias("rows"))
+    # Rows equal in id and words were compared as one.
+    found = found.withColumn("row", F.explode(F.array_repeat(F.lit(0), F.col("rows"))))
 
     def cover(seen, one):
         fresh = F.greatest(F.lit(0), one.stop - F.greatest(one.start, seen.stop))

@@ -301,8 +301,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     kind = source.schema["id"].dataType.simpleString()
     token_sets = source.select("id", "text", F.xxhash64("id").alias("mark")).mapInArrow(
-        tokens_of, f"id {kind}, set_key binary, tokens binary").join(members, ["id", "set_key"]).drop("id")
-    if described.groupBy("id").count().where("count > 1 AND id IS NOT NULL").limit(1).count():
+        tokens_of, f"id {kind}, set_key binary, tokens binary")
+    first = members.select(F.col("id").alias("first_id"), F.col("set_key").alias("first_key"), "component", "n")
+    # A set that only rows without an id have is known by the missing id.
+    token_sets = token_sets.join(first, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("set_key") == F.col("first_key"))).drop(
+        "id", "first_id", "first_key")
+    if not described.groupBy("id").count().where("count > 1").isEmpty():
         token_sets = token_sets.dropDuplicates(["set_key"])
     exact = stored(_by_task(_in_blocks(token_sets, "component", bucket)).mapInArrow(
         lambda b: _exact_links(b, threshold), "a binary, b binary, links bigint"), "links")

@@ -11,12 +11,13 @@ from ledgerloom.session import scratch_dir
 def test_pages_come_back_whole(spark):
     long = "é😀x" * 40_000
     pages = [(1, "http://a/ b", long), (2, None, "<p>short</p>"), (3, "u", "<p>short</p>"), (4, "u", None), (5, "u", ""),
-             (9, "u", "c" * 100), (7, "v", "c" * 100), (8, "v", "c" * 100), (10, "w", "WARC/1.1\r\n\r\n\r\n\r\n0\r\n\r\n"), (11, "w", "d" * 65536), (11, "w", "d" * 65536)]
+             (9, "u", "c" * 100), (7, "v", "c" * 100), (8, "v", "c" * 100), (10, "w", "WARC/1.1\r\n\r\n\r\n\r\n0\r\n\r\n"), (11, "w", "d" * 65536), (11, "w", "d" * 65536),
+             (12, "w", "f" * 50), (12, "w", "f" * 50), (None, "w", "c" * 100), (None, "w", "c" * 100), (None, "w", "g" * 100), (None, "w", "g" * 100)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
-    got = sorted(map(tuple, archives.archive_pages(df, scratch_dir(spark, "t")).collect()))
-    raw = {i: (h or "").encode() for i, _, h in pages}
-    assert got == sorted((i, len(b), hashlib.sha256(b).hexdigest(), "revisit" if i in (8, 9) else "response", 7 if i in (8, 9) else None)
-                         for i, b in raw.items())
+    got = sorted(map(tuple, archives.archive_pages(df, scratch_dir(spark, "t")).collect()), key=repr)
+    again = lambda i, h: h == "c" * 100 and i != 7
+    raw = [(i, (h or "").encode(), again(i, h)) for i, _, h in pages]
+    assert got == sorted(((i, len(b), hashlib.sha256(b).hexdigest(), "revisit" if r else "response", 7 if r else None) for i, b, r in raw), key=repr)
     path = scratch_dir(spark, "t")
     archives.write_archives(archives.warc_records(df), path)
     read = {r.record_id.split(":")[2]: r for r in archives.read_archives(spark, path).collect()}

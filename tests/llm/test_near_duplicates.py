@@ -52,6 +52,13 @@ def test_matches_comparison_of_all_pairs(spark, bucket):
     assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == brute_force(docs)
 
 
+def test_rows_without_an_id_are_linked(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, text), (None, text + " end"), (None, text + " end"), (4, text + " more"), (None, "alone")]
+    got = sorted((tuple(r) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=repr)
+    assert got == [(1, 1, 2, 1), (4, 1, 2, 1), (None, 1, 2, 2), (None, 1, 2, 2), (None, None, 0, 1)]
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(3, text, "x"), (5, text + " end", "y"), (7, "something else", None), (None, None, "z"), (8, None, "q"), (9, None, "q")]

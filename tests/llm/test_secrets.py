@@ -42,6 +42,25 @@ def test_weak_parts_count_only_together(spark):
     assert [[s[3] for s in got[i]] for i in range(6)] == [[], ["access", "key"], ["access"], [], ["endpoint", "access", "key"], []]
 
 
+def test_linking_matches_a_comparison_of_all_parts(spark):
+    rng = random.Random(9)
+    parts = {"access": ACCESS, "account": "user_id: someone1", "key": KEY40, "endpoint": "https://db.example.org/x", "assign": "token=abcdefgh12"}
+    role = {"access": "id", "account": "id", "key": "secret", "assign": "secret", "endpoint": "endpoint"}
+    texts, want = [], []
+    for _ in range(250):
+        text, placed = "", []
+        for kind in rng.choices(list(parts), k=rng.randrange(6)):
+            text += "some words " * rng.choice([0, 1, 20, 23, 40])
+            placed.append((len(text), len(text) + len(parts[kind]), kind))
+            text += parts[kind] + " ; "
+        near = lambda p, r: any(role[q[2]] == r and q != p and max(p[0], q[0]) - min(p[1], q[1]) <= 250 for q in placed)
+        needs = {"id": ["secret"], "secret": ["id"], "endpoint": ["id", "secret"]}
+        texts.append(text)
+        want.append([p for p in placed if p[2] in PLAIN or all(near(p, r) for r in needs[role[p[2]]])])
+    got = spans_of(spark, texts)
+    assert [[(s[0], s[2], s[3]) for s in got[i]] for i in range(len(texts))] == want
+
+
 def test_masking(spark):
     rows = [(1, f"é {ACCESS}, done", 9, "k"), (2, None, None, "k"), (3, "clean", 5, None), (None, "token=AKIA" + "A" * 20 + "! x", 1, ""), (3, "clean", 5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, spans string")
