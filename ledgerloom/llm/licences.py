@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.8
-#: Notices of up to so many words are compared with stretches of any length,
-#: longer ones with stretches of their own length.
+#: Notices of up to so many words are compared with every stretch of a fitting
+#: length, longer ones with those that their rare pairs suggest.
 SHORT_WORDS = 30
 
 _GNU = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
@@ -158,18 +158,42 @@ def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         at = F.transform(F.filter(near, lambda x: F.array_contains(notice["pairs"], x["pair"])), lambda x: x["place"])
         return F.flatten(F.transform(F.array(at), search))
 
-    def long_stretches(own: Column, far: Column, rank: int, notice: _Notice) -> Column:
-        """Stretches placed by the rare pairs."""
-        rare, offsets = _strings([*notice.rare]), _strings([str(i) for i in notice.rare.values()]).cast("array<int>")
-        mine = F.filter(far, lambda x: F.array_contains(rare, x["pair"]))
-        starts = F.array_distinct(F.transform(mine, lambda x: F.greatest(F.lit(0), x["place"] - F.element_at(offsets, F.array_position(rare, x["pair"]).cast("int")))))
-        last = F.size(own) - 1
-        found = F.transform(starts, lambda start: _scored(own, start, F.least(last, start + len(notice.order) - 1), _strings(notice.pairs),
-                                                          F.lit(len(notice.pairs)), F.lit(rank), threshold))
-        return F.when(F.size(far) >= notice.hints, F.when(F.size(F.array_distinct(F.transform(mine, lambda x: x["pair"]))) >= notice.hints, found))
+    def long_stretches(own: Column, far: Column, notice: Column) -> Column:
+        """Stretches placed by the rare pairs.  Each pair found tells where the
+        whole notice would begin and end.  Where words are missing in the middle,
+        the pairs before it give the true beginning and those after it the true
+        end.  A notice cut short begins or ends with the pairs that are there."""
+        last, length = F.size(own) - 1, notice["length"]
+
+        def spans(mine: Column) -> Column:
+            begins = F.transform(mine, lambda x: x["place"] - F.element_at(notice["offsets"], F.array_position(notice["rare"], x["pair"]).cast("int")))
+            starts = F.array_distinct(F.transform(begins, lambda b: F.greatest(F.lit(0), b)))
+            stops = F.array_distinct(F.transform(begins, lambda b: F.least(last, b + length - 1)))
+            places = F.transform(mine, lambda x: x["place"])
+            span = lambda start, stop: F.struct(start.alias("start"), stop.alias("stop"))
+
+            def from_start(start: Column) -> Column:
+                cut = F.array_max(F.filter(places, lambda p: p < start + length))
+                fitting = F.filter(F.concat(stops, F.array(F.least(last, start + length - 1), cut)), lambda e: (e > start) & (e - start < notice["longest"]))
+                return F.transform(fitting, lambda e: span(start, e))
+
+            cut_off = F.transform(stops, lambda e: span(F.array_min(F.filter(places, lambda p: p > e - length)), e))
+            return F.array_distinct(F.concat(F.flatten(F.transform(starts, from_start)), F.filter(cut_off, lambda s: s["start"] < s["stop"])))
+
+        def search(mine: Column) -> Column:
+            found = F.transform(spans(mine), lambda s: _scored(own, s["start"], s["stop"], notice["pairs"], F.size(notice["pairs"]), notice["rank"], threshold))
+            return F.when(F.size(F.array_distinct(F.transform(mine, lambda x: x["pair"]))) >= notice["hints"], found)
+
+        return F.when(F.size(far) >= notice["hints"], _once(F.filter(far, lambda x: F.array_contains(notice["rare"], x["pair"])), search))
 
     def stretches(own: Column, near: Column, far: Column) -> Column:
-        parts = [long_stretches(own, far, i, n) for i, n in long]
+        parts = []
+        if long:
+            table = F.array(*[F.struct(
+                F.lit(i).alias("rank"), F.lit(len(n.order)).alias("length"), F.lit(n.longest).alias("longest"), F.lit(n.hints).alias("hints"),
+                _strings(n.pairs).alias("pairs"), _strings([*n.rare]).alias("rare"), _strings([str(x) for x in n.rare.values()]).cast("array<int>").alias("offsets"))
+                for i, n in long])
+            parts.append(F.flatten(F.filter(F.transform(table, lambda notice: long_stretches(own, far, notice)), lambda x: x.isNotNull())))
         if short:
             table = F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(n.shared).alias("shared"), F.lit(n.longest).alias("longest"), _strings(n.pairs).alias("pairs"))
                               for i, n in short])

@@ -16,14 +16,14 @@ makes no pairs.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Characters between parts of one credential.
 SCOPE = 250
+#: No secret has fewer characters.
+SHORTEST = 8
 
 
 @dataclass(frozen=True)
@@ -121,11 +121,11 @@ def scan_secrets(docs: DataFrame, text_column: str = "text", scope: int = SCOPE)
     text = F.coalesce(F.col(f"c{names.index(text_column)}"), F.lit(""))
     found = find_secrets(docs, text_column, scope).withColumnRenamed("text_key", "k")
     none = F.array().cast(found.schema["spans"].dataType)
-    # Only texts that may hold a secret are looked up; the others need no shuffle.
-    suspect = reduce(or_, [text.rlike(p.cue) for p in PARTS])
-    clean = plain.where(~suspect).withColumn("spans", none)
-    looked_up = plain.where(suspect).withColumn("key", key_of(text)).join(found, F.col("key") == F.col("k"), "left").drop("key", "k")
-    return looked_up.withColumn("spans", F.coalesce("spans", none)).unionByName(clean).toDF(*names, "spans")
+    # Missing and very short texts hold no secret; keys of their own spread them.
+    alone = F.monotonically_increasing_id().cast("string")
+    key = F.when(F.length(text) < SHORTEST, alone).otherwise(key_of(text))
+    joined = plain.withColumn("key", key).join(found, F.col("key") == F.col("k"), "left").drop("key", "k")
+    return joined.withColumn("spans", F.coalesce("spans", none)).toDF(*names, "spans")
 
 
 def mask_secrets(docs: DataFrame, text_column: str = "text", mark: str = "[removed]") -> DataFrame:

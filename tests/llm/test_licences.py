@@ -67,3 +67,13 @@ def test_finds_licence_texts(spark):
     docs = spark.createDataFrame(rewrapped, "doc_id string, text string")
     got = sorted((r.doc_id, r.licence) for r in find_licences(docs).where("length(notice) > 300").collect())
     assert got == sorted((name, name) for name, _ in texts)
+
+
+def test_finds_shortened_licence_texts_among_other_text(spark):
+    names = ("MIT", "ISC", "BSD")
+    long = [(name, text.split()) for name in names for text in NOTICES[name] if len(text.split()) > 100]
+    cuts = lambda w: [w[len(w) // 4:], w[:-len(w) // 4], w[:3 * len(w) // 8] + w[5 * len(w) // 8:], w[:len(w) // 3] + w[len(w) // 2:]]
+    texts = [(name, "Quite another story about boats. " * 30 + " ".join(cut) + " And the story goes on here." * 30) for name, words in long for cut in cuts(words)]
+    got = find_licences(spark.createDataFrame([(f"{i} {name}", t) for i, (name, t) in enumerate(texts)], "doc_id string, text string"))
+    found = {r.doc_id for r in got.where("length(notice) > 300").collect() if r.licence == r.doc_id.split()[1]}
+    assert found == {f"{i} {name}" for i, (name, _) in enumerate(texts)} and len(found) >= 12

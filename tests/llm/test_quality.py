@@ -2,12 +2,14 @@
 
 import random
 import re
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerloom.llm import words as W
-from ledgerloom.llm.quality import Cascade, DEFAULT_RULES, judge_quality, keep_good_documents
+from ledgerloom.llm.quality import Cascade, DEFAULT_RULES, Rows, Rule, judge_quality, keep_good_documents
 
 # Texts invented for these tests.
 PROSE = "The harbour was quiet that morning and only two small boats left before the tide turned again"
@@ -64,8 +66,25 @@ def test_order_of_rules_never_changes_the_verdict(spark):
 
 
 def test_cascade_puts_the_best_rejection_per_cost_first():
-    cascade = Cascade(DEFAULT_RULES, 1)
-    assert cascade.left == 1 and set(cascade.seconds) == {r.name for r in DEFAULT_RULES}
+    judged = []
+
+    def rule(name, rejected, seconds):
+        def rejects(rows):
+            n = len(rows.bounds) - 1
+            judged.append((name, n))
+            time.sleep(seconds)
+            return np.arange(n) < rejected * n
+        return Rule(name, rejects)
+
+    rules = [rule("never", 0, 0.001), rule("slow", 0.5, 0.05), rule("fast", 0.5, 0.001), rule("weak", 0.1, 0.001)]
+    rows = Rows(np.zeros(100, np.uint8), np.arange(101), {})
+    cascade = Cascade(rules, 100)
+    assert cascade.left == 100 and set(cascade.seconds) == {r.name for r in rules}
+    cascade.passes(rows)
+    assert judged == [(r.name, 100) for r in rules]  # on the sample, all rules judge all rows
+    judged.clear()
+    assert cascade.passes(rows).sum() == 22
+    assert judged == [("fast", 100), ("weak", 50), ("slow", 45), ("never", 22)]
 
 
 @pytest.mark.parametrize("schema", ["doc_id long, text string", "doc_id string, text string, n_words string"])

@@ -35,3 +35,11 @@ def test_tokens_of_each_line(spark, vocabulary):
 def test_rule_for_crossing_tokens():
     counts, crossing = attribute(np.array([2, 4, 4, 6]), np.array([0, 3, 8, 11, 12]))
     assert counts.tolist() == [1, 2, 0, 0, 1] and crossing == 3
+
+
+def test_odd_tables(spark, vocabulary):
+    rows = [(1, "two words", "x", 5), (1, "two words", "x", 5), (None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, sections string, n_tokens int")
+    got = count_tokens(docs, vocabulary).collect()
+    assert [(r.doc_id, r.n_tokens > 0, len(r.sections)) for r in got] == [(1, True, 1), (1, True, 1), (None, False, 0)]
+    assert count_tokens(docs.limit(0), vocabulary).count() == 0
