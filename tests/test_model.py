@@ -7,7 +7,7 @@ from decimal import Decimal as Dec
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import dimensions, facts, kpis, quality
+from ledgerloom.plans import dimensions, facts, kpis, quality, reports
 from ledgerloom.plans.cleanse import clean_demand_actual, clean_demand_forecast, clean_forecast_snapshot
 
 TS = dt.datetime(2026, 7, 1, 2, 0)
@@ -263,3 +263,35 @@ def test_receipts_and_invoices_are_signed(spark):
     assert (a.received_qty, a.invoiced_qty, a.open_receipt_qty, a.uninvoiced_qty) == (Dec(6), Dec(6), Dec(2), Dec(0))
     assert (a.receipt_lines, a.invoice_lines) == (2, 1)
     assert (b.received_qty, b.open_receipt_qty, b.receipt_lines) == (Dec(0), Dec(3), 0)
+
+
+def test_bridges_and_vintages_carry_the_keys_of_their_members(spark, tiny_dims):
+    d = tiny_dims
+    sales = spark.createDataFrame([("C2", M1), ("C1", M2), ("C2", M1), ("C1", "no master"), (None, M1)], "market string, material string")
+    customers = dimensions.dim_customer(sales)
+    bridge = dimensions.dim_customer_product(sales, customers, d["product"])
+    assert sorted(map(tuple, bridge.collect())) == [(-1, -1, -1), (1, 1, 2), (2, 1, -1), (3, 2, 1)]
+    plants = spark.createDataFrame([("P2", M1), ("P1", M2), ("P1", M1), ("P1", M1)], "werks string, matnr string")
+    assert sorted(map(tuple, dimensions.dim_location_product(plants, d["location"], d["product"]).collect())) == [
+        (-1, -1, -1), (1, 1, 1), (2, 1, 2), (3, 2, 1)]
+    day = lambda m: dt.date(2025, m, 1)
+    vintages = spark.createDataFrame([(M1, "C2", day(6), day(3), 3, Dec(9)), (M2, "elsewhere", day(6), day(5), 1, Dec(-1))],
+                                     "material string, market string, target_date date, snapshot_date date, lag_months int, forecast_consensus decimal(18,4)")
+    assert sorted(map(tuple, facts.fact_demand_forecast_snapshot(vintages, d["product"], customers).collect())) == [
+        (20250601, 20250301, 1, 2, 9), (20250601, 20250501, 2, -1, -1)]
+
+
+def test_reports_name_keys_and_never_mix_currencies(spark):
+    orders = spark.createDataFrame(
+        [(1, 1, Dec(10), Dec(4), Dec(6), Dec(100)), (1, 1, Dec(5), Dec(7), Dec(-2), Dec(50)), (1, 2, Dec(1), Dec(0), Dec(1), Dec(9)), (-1, -1, Dec(2), Dec(2), Dec(0), Dec(3))],
+        "supplier_key long, currency_key long, order_quantity decimal(18,4), delivered_quantity decimal(38,4), open_quantity decimal(38,4), net_order_value decimal(38,4)")
+    suppliers = spark.createDataFrame([(1, "S1"), (-1, "UNKNOWN")], "supplier_key long, supplier_id string")
+    currencies = spark.createDataFrame([(1, "EUR"), (2, "USD"), (-1, "UNKNOWN")], "currency_key long, currency_code string")
+    assert sorted(map(tuple, reports.open_po_by_supplier_currency(orders, suppliers, currencies).collect())) == [
+        ("S1", "EUR", 2, 1, 15, 11, 4, 150), ("S1", "USD", 1, 1, 1, 0, 1, 9), ("UNKNOWN", "UNKNOWN", 1, 0, 2, 2, 0, 3)]
+    stock = spark.createDataFrame([(1, 1, Dec(5), Dec(4), Dec(50)), (1, 2, Dec(3), Dec(3), Dec(0)), (1, 1, Dec(0), Dec(0), Dec(0)), (-1, -1, Dec(1), Dec(1), Dec(2))],
+                                  "location_key long, product_key long, total_stock_qty decimal(20,4), available_stock_qty decimal(20,4), total_stock_value decimal(38,4)")
+    plants = spark.createDataFrame([(1, "P1"), (-1, "UNKNOWN")], "location_key long, plant_code string")
+    products = spark.createDataFrame([(1, "FERT"), (2, "FERT"), (-1, None)], "product_key long, mtart string")
+    assert sorted(map(tuple, reports.inventory_value_by_plant(stock, plants, products).collect()), key=repr) == sorted(
+        [("P1", "FERT", 3, 8, 7, 50, 1), ("UNKNOWN", None, 1, 1, 1, 2, 0)], key=repr)
