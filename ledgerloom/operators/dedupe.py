@@ -10,6 +10,10 @@ The rule is an aggregation, not a window: ``min`` over a struct whose fields
 encode the ordering is computed partially on the map side, so a key holding a
 large share of the rows (or a large group of exact copies) is reduced before
 the shuffle instead of being sorted in one task.
+
+Stored tables hold every key, most of which were loaded only once.  For them
+``latest_where_repeated`` and ``latest_rows`` first count hashed keys, and
+then shuffle only rows that have a rival; the others stay where they are.
 """
 
 from __future__ import annotations
@@ -21,6 +25,10 @@ from pyspark.sql import functions as F
 
 LOAD_TS = "ingestion_ts"
 
+# Bits that mark hashed keys, as words of 64.  With more repeated keys than
+# bits, more rows are shuffled than need be; the result is the same.
+_MARK_WORDS = 1 << 20
+
 
 def latest_version(df: DataFrame, keys: Mapping[str, Column],
                    raw_columns: Sequence[str] | None = None,
@@ -57,12 +65,37 @@ def _picked(df: DataFrame, keys: Mapping[str, Column], raw_columns: Sequence[str
     return best, columns | {ts_column: F.col("_pick.ts")}
 
 
+def _parted(df: DataFrame, keys: Mapping[str, Column], rivals: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose key occurs once (or, given ``rivals``,
+    does not occur there), and all others.  The second may hold a few of the
+    first kind, whose hashed keys fall on the same bit."""
+    key_hash = F.xxhash64(*keys.values()).alias("_hash")
+    if rivals is None:
+        hashes = df.select(key_hash).groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    else:
+        hashes = rivals.select(key_hash)
+    word = F.shiftrightunsigned("_hash", 6).bitwiseAND(F.lit(_MARK_WORDS - 1))
+    marks = hashes.groupBy(word.alias("_word")).agg(F.expr("bit_or(shiftleft(1L, cast(_hash & 63 as int)))").alias("_bits"))
+    marked = (word == F.col("_word")) & F.expr("getbit(_bits, cast(_hash & 63 as int)) = 1")
+    hashed = df.select("*", key_hash)
+    return tuple(hashed.join(F.broadcast(marks), marked, how).drop("_hash") for how in ("left_anti", "left_semi"))
+
+
+def latest_where_repeated(df: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """``latest_version`` for whole tables: only rows whose key occurs again
+    are shuffled."""
+    once, repeated = _parted(df, keys)
+    picked = latest_version(repeated, keys)
+    return with_clean_keys(once, keys).select(*picked.columns).unionByName(picked)
+
+
 def latest_rows(df: DataFrame, keys: Mapping[str, Column], ts_column: str = LOAD_TS) -> DataFrame:
     """The rows that the latest-load rule picks, as they were extracted.
     Applied again to its own results and newer rows, in any order, it gives
     what it would have given for all rows at once."""
-    best, columns = _picked(df, {f"_key{i}": expr for i, expr in enumerate(keys.values())}, None, ts_column)
-    return best.select(*[columns[name].alias(name) for name in df.columns])
+    once, repeated = _parted(df, keys)
+    best, columns = _picked(repeated, {f"_key{i}": expr for i, expr in enumerate(keys.values())}, None, ts_column)
+    return once.unionByName(best.select(*[columns[name].alias(name) for name in df.columns]))
 
 
 def with_clean_keys(df: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
@@ -72,13 +105,7 @@ def with_clean_keys(df: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
 
 def merged_latest(stored: DataFrame, new: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """``latest_rows`` of both tables, where ``stored`` has one row per key.
-    Rows whose keys do not occur in ``new`` are not compared; where few keys
-    do, Spark sends these to the stored rows instead of shuffling all."""
-    key = F.struct(*[expr.alias(f"k{i}") for i, expr in enumerate(keys.values())])
-    arrived = latest_rows(new, keys)
-    touched = arrived.select(key.alias("_touched"))
-    held = stored.withColumn("_held", key)
-    same = F.col("_held") == F.col("_touched")
-    untouched = held.join(touched, same, "left_anti").drop("_held")
-    again = held.join(touched, same, "left_semi").drop("_held")
-    return untouched.unionByName(latest_rows(again.unionByName(arrived), keys))
+    Stored rows whose keys do not occur in ``new`` are neither compared nor
+    shuffled."""
+    untouched, again = _parted(stored, keys, rivals=new)
+    return untouched.unionByName(latest_rows(again.unionByName(new), keys))

@@ -97,7 +97,7 @@ class Warehouse:
             # values share a task and a hot value is split by the hash.
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             df = df.repartitionByRange(tasks, *partition_by, F.xxhash64(*df.columns))
-        df.write.partitionBy(*partition_by).parquet(build)
+        df.write.partitionBy(*partition_by).parquet(build, compression="zstd")
         self._point_at(layer, name, build, df.schema, partition_by)
         # The types of partition columns are those of df, not guessed from paths.
         with _listing_folders(self.spark):

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.cleaning import pad_material
-from ledgerloom.operators.dedupe import latest_version
+from ledgerloom.operators.dedupe import latest_rows, latest_version, latest_where_repeated, merged_latest
 from ledgerloom.operators.keys import dense_rank_keys, lookup_key, with_unknown_member
 
 T0 = dt.datetime(2024, 1, 1, 2, 0)
@@ -54,6 +54,22 @@ def test_copies_of_one_key_reduce_to_one_row(spark):
     assert latest_version(df, {"matnr": F.col("matnr")}).count() == 601
 
 
+def test_rows_without_rivals_are_not_shuffled(spark):
+    rows = [(f"{i}", "1", T0) for i in range(400)] + [(None, "b", T0), (None, "a", T0)]
+    rows += [(f" {i}", "2", T0 + dt.timedelta(hours=1)) for i in range(0, 400, 100)]
+    schema, keys = "matnr string, qty string, ingestion_ts timestamp", {"matnr": pad_material("matnr")}
+    df = spark.createDataFrame(rows, schema).repartition(5).localCheckpoint()
+    home = {r[0]: r[1] for r in df.select("matnr", F.spark_partition_id()).collect()}
+    as_extracted = latest_rows(df, keys)
+    merged = merged_latest(df.where("qty = '1'"), df.where("qty <> '1'"), keys)
+    for got in (as_extracted, merged):
+        places = {r[0]: r[1] for r in got.select("matnr", F.spark_partition_id()).collect()}
+        assert all(places[str(i)] == home[str(i)] for i in range(400) if i % 100)
+        assert sorted(map(tuple, latest_version(got, keys).collect()), key=repr) == _brute_latest(rows)
+        assert got.count() == 401
+    assert sorted(map(tuple, latest_where_repeated(df, keys).collect()), key=repr) == _brute_latest(rows)
+
+
 def test_dense_keys_follow_natural_order_with_nulls_last(spark):
     values = [f"M{random.Random(i).randint(0, 10**6):07d}" for i in range(500)] + [None, "a", "B", "ä"]
     values = sorted(set(values), key=lambda v: (v is None, (v or "").encode()))
