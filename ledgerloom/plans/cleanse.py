@@ -30,7 +30,8 @@ from ledgerloom.functions.cleaning import (
     trim_spaces,
 )
 from ledgerloom.functions.calendar import utc_date
-from ledgerloom.operators.dedupe import LOAD_TS, latest_version
+from ledgerloom.operators.dedupe import LOAD_TS, latest_version, latest_where_repeated
+from ledgerloom.sources.raw import TableSource
 
 SNAPSHOT_LAGS = tuple(range(1, 13))
 
@@ -321,6 +322,15 @@ SILVER_BUILDERS = {
 }
 
 
+def stored_version(name: str, raw: TableSource) -> DataFrame:
+    """A cleansed table built to be stored whole: few of its rows are
+    shuffled."""
+    source, builder = SILVER_BUILDERS[name]
+    if builder is usage_decision_rollup:  # all loads of a decision count
+        return builder(raw(source))
+    return builder(raw(source), latest_where_repeated)
+
+
 def clean_supplier_master(ekko: DataFrame) -> DataFrame:
     """Suppliers seen on order headers, described from the orders: how many,
     first and last order date, company codes and currencies used."""
