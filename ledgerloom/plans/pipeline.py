@@ -26,6 +26,10 @@ from ledgerloom.sources.catalog import Warehouse
 from ledgerloom.sources.csv import ingest_directories
 from ledgerloom.sources.raw import TableSource
 
+# Facts with a date for every day.  Their rows are shuffled before they are
+# written, so that few tasks write to the same of several thousand folders.  The
+# others have a date a month or a single one: each task writes its own rows there.
+DAILY_FACTS = ("fact_purchase_order", "fact_batch_release_extern", "fact_batch_release_internal")
 # Keys each fact is clustered on.
 CLUSTER_KEYS = {
     "fact_demand_actual": ("product_key", "customer_key"),
@@ -102,10 +106,11 @@ def gold_dimensions(model: WarehouseModel, warehouse: Warehouse) -> DataFrame:
 def gold_facts(model: WarehouseModel, warehouse: Warehouse) -> DataFrame:
     """Rewrites every fact of ``model``, partitioned by
     ``date_key`` (facts are written concurrently); returns per fact its rows
-    and distinct date keys."""
+    and distinct date keys.  Only daily facts are shuffled for the write."""
     frames = {name: model.fact(name) for name in FACT_TABLES}
     stored = in_parallel({
-        name: (lambda n=name: warehouse.overwrite(frames[n], "gold", n, partition_by=("date_key",)))
+        name: (lambda n=name: warehouse.overwrite(frames[n], "gold", n, partition_by=("date_key",),
+                                                    balance=n in DAILY_FACTS))
         for name in FACT_TABLES
     })
     for name, df in stored.items():
@@ -201,9 +206,12 @@ def audit_tables(warehouse: Warehouse, tables: dict[str, Sequence[str]]) -> Data
 
 
 def stored_dashboard(warehouse: Warehouse) -> DataFrame:
-    """The headline forecast KPIs computed from the stored cleansed layer."""
+    """The headline forecast KPIs computed from the stored cleansed layer.  The
+    measures of each month are stored first: the rows per month and the overall
+    row both need them, and would otherwise each aggregate all cells."""
     model = stored_model(warehouse)
-    return kpis.forecast_kpi_dashboard(model.monthly_with_lags, model.last_actual_month)
+    monthly = warehouse.overwrite(model.monthly_with_lags, "gold", "monthly_measures")
+    return kpis.forecast_kpi_dashboard(monthly, model.last_actual_month)
 
 
 def run_warehouse(spark: SparkSession, landing_folders: Sequence[str], warehouse: Warehouse,

@@ -244,3 +244,16 @@ def test_jobs_build_only_the_dimensions_that_they_read(spark, sample_dir, monkey
         built.clear()
         job(spark, sample_dir)
         assert set(built) == read
+
+
+def test_only_daily_facts_are_shuffled_for_the_write(spark, scratch):
+    class Model:
+        def fact(self, name):
+            return spark.range(0, 3000, 1, 3).selectExpr("id", "CAST(20250101 + id % 5 AS INT) AS date_key")
+
+    wh = Warehouse(spark, root=f"{scratch}/wh", prefix="t9_")
+    report = {r.fact_name: r for r in pipeline.gold_facts(Model(), wh).collect()}
+    for name in FACT_TABLES:
+        writers = {f.rsplit("/", 1)[1].split("-")[1] for f in wh.read("gold", name).inputFiles()}
+        assert (len(writers) == 3) == (name not in pipeline.DAILY_FACTS)
+        assert (report[name].row_count, report[name].date_keys) == (3000, 5)
