@@ -257,3 +257,8 @@ def test_only_daily_facts_are_shuffled_for_the_write(spark, scratch):
         writers = {f.rsplit("/", 1)[1].split("-")[1] for f in wh.read("gold", name).inputFiles()}
         assert (len(writers) == 3) == (name not in pipeline.DAILY_FACTS)
         assert (report[name].row_count, report[name].date_keys) == (3000, 5)
+
+
+def test_dashboard_reads_each_month_from_stored_measures(built):
+    read = pipeline.stored_dashboard(built).inputFiles()
+    assert read and not [f for f in read if "clean_forecast_snapshot" in f]
