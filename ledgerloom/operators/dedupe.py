@@ -65,26 +65,36 @@ def _picked(df: DataFrame, keys: Mapping[str, Column], raw_columns: Sequence[str
     return best, columns | {ts_column: F.col("_pick.ts")}
 
 
-def _parted(df: DataFrame, keys: Mapping[str, Column], rivals: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """``df`` in two parts: rows whose key occurs once (or, given ``rivals``,
-    does not occur there), and all others.  The second may hold a few of the
-    first kind, whose hashed keys fall on the same bit."""
-    key_hash = F.xxhash64(*keys.values()).alias("_hash")
-    if rivals is None:
-        hashes = df.select(key_hash).groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    else:
-        hashes = rivals.select(key_hash)
-    word = F.shiftrightunsigned("_hash", 6).bitwiseAND(F.lit(_MARK_WORDS - 1))
-    marks = hashes.groupBy(word.alias("_word")).agg(F.expr("bit_or(shiftleft(1L, cast(_hash & 63 as int)))").alias("_bits"))
-    marked = (word == F.col("_word")) & F.expr("getbit(_bits, cast(_hash & 63 as int)) = 1")
-    hashed = df.select("*", key_hash)
+def _key_hash(keys: Mapping[str, Column]) -> Column:
+    return F.xxhash64(*keys.values()).alias("_hash")
+
+
+def _word() -> Column:
+    return F.shiftrightunsigned("_hash", 6).bitwiseAND(F.lit(_MARK_WORDS - 1))
+
+
+def _marks(hashes: DataFrame) -> DataFrame:
+    return hashes.groupBy(_word().alias("_word")).agg(F.expr("bit_or(shiftleft(1L, cast(_hash & 63 as int)))").alias("_bits"))
+
+
+def repeated_keys(df: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """Marks of the hashed keys that occur more than once: 16 MB at most."""
+    return _marks(df.select(_key_hash(keys)).groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+
+
+def _parted(df: DataFrame, keys: Mapping[str, Column], marks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose key is not marked, and all others.  The
+    second may hold a few of the first kind, whose hashed keys fall on the same
+    bit."""
+    marked = (_word() == F.col("_word")) & F.expr("getbit(_bits, cast(_hash & 63 as int)) = 1")
+    hashed = df.select("*", _key_hash(keys))
     return tuple(hashed.join(F.broadcast(marks), marked, how).drop("_hash") for how in ("left_anti", "left_semi"))
 
 
-def latest_where_repeated(df: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+def latest_where_repeated(df: DataFrame, keys: Mapping[str, Column], marks: DataFrame | None = None) -> DataFrame:
     """``latest_version`` for whole tables: only rows whose key occurs again
-    are shuffled."""
-    once, repeated = _parted(df, keys)
+    are shuffled.  ``marks`` are the table's ``repeated_keys``, if at hand."""
+    once, repeated = _parted(df, keys, repeated_keys(df, keys) if marks is None else marks)
     picked = latest_version(repeated, keys)
     return with_clean_keys(once, keys).select(*picked.columns).unionByName(picked)
 
@@ -93,7 +103,7 @@ def latest_rows(df: DataFrame, keys: Mapping[str, Column], ts_column: str = LOAD
     """The rows that the latest-load rule picks, as they were extracted.
     Applied again to its own results and newer rows, in any order, it gives
     what it would have given for all rows at once."""
-    once, repeated = _parted(df, keys)
+    once, repeated = _parted(df, keys, repeated_keys(df, keys))
     best, columns = _picked(repeated, {f"_key{i}": expr for i, expr in enumerate(keys.values())}, None, ts_column)
     return once.unionByName(best.select(*[columns[name].alias(name) for name in df.columns]))
 
@@ -107,5 +117,5 @@ def merged_latest(stored: DataFrame, new: DataFrame, keys: Mapping[str, Column])
     """``latest_rows`` of both tables, where ``stored`` has one row per key.
     Stored rows whose keys do not occur in ``new`` are neither compared nor
     shuffled."""
-    untouched, again = _parted(stored, keys, rivals=new)
+    untouched, again = _parted(stored, keys, _marks(new.select(_key_hash(keys))))
     return untouched.unionByName(latest_rows(again.unionByName(new), keys))

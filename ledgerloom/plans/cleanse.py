@@ -30,7 +30,8 @@ from ledgerloom.functions.cleaning import (
     trim_spaces,
 )
 from ledgerloom.functions.calendar import utc_date
-from ledgerloom.operators.dedupe import LOAD_TS, latest_version, latest_where_repeated
+from ledgerloom.operators.dedupe import LOAD_TS, latest_version, latest_where_repeated, repeated_keys
+from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.raw import TableSource
 
 SNAPSHOT_LAGS = tuple(range(1, 13))
@@ -322,13 +323,21 @@ SILVER_BUILDERS = {
 }
 
 
-def stored_version(name: str, raw: TableSource) -> DataFrame:
-    """A cleansed table built to be stored whole: few of its rows are
-    shuffled."""
-    source, builder = SILVER_BUILDERS[name]
-    if builder is usage_decision_rollup:  # all loads of a decision count
-        return builder(raw(source))
-    return builder(raw(source), latest_where_repeated)
+def stored_versions(raw: TableSource) -> dict[str, DataFrame]:
+    """The cleansed tables built to be stored whole: few of their rows are
+    shuffled.  Two tables come from the forecasts, whose repeated keys are
+    looked for once."""
+    forecasts, keys = raw("demand_forecast"), business_key("demand_forecast")
+    checkpoint_root(forecasts.sparkSession)
+    marks = repeated_keys(forecasts, keys).checkpoint()
+
+    def built(source: str, builder: Callable[..., DataFrame]) -> DataFrame:
+        if builder is usage_decision_rollup:  # all loads of a decision count
+            return builder(raw(source))
+        known = marks if source == "demand_forecast" else None
+        return builder(raw(source), lambda df, keys: latest_where_repeated(df, keys, known))
+
+    return {name: built(*how) for name, how in SILVER_BUILDERS.items()}
 
 
 def clean_supplier_master(ekko: DataFrame) -> DataFrame:

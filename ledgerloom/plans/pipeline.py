@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.layout import clustered, table_statistics
 from ledgerloom.plans import kpis, quality
-from ledgerloom.plans.cleanse import stored_version
+from ledgerloom.plans.cleanse import stored_versions
 from ledgerloom.plans.dimensions import DEFAULT_AS_OF, DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START
 from ledgerloom.plans.model import DIMENSION_TABLES, FACT_TABLES, SILVER_TABLES, WarehouseModel
 from ledgerloom.sources.catalog import Warehouse
@@ -69,7 +69,7 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def silver_cleanse(raw: TableSource, warehouse: Warehouse) -> DataFrame:
     """Builds and stores every cleansed table, then stores and returns their
     row counts computed on the stored tables."""
-    frames = {name: stored_version(name, raw) for name in SILVER_TABLES}
+    frames = stored_versions(raw)
     in_parallel({name: (lambda n=name: warehouse.overwrite(frames[n], "silver", n)) for name in SILVER_TABLES})
     counts = quality.check_row_counts({n: warehouse.read("silver", n) for n in SILVER_TABLES})
     return warehouse.overwrite(counts, "silver", "check_row_counts")

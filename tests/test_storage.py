@@ -262,3 +262,18 @@ def test_only_daily_facts_are_shuffled_for_the_write(spark, scratch):
 def test_dashboard_reads_each_month_from_stored_measures(built):
     read = pipeline.stored_dashboard(built).inputFiles()
     assert read and not [f for f in read if "clean_forecast_snapshot" in f]
+
+
+def test_repeated_forecast_keys_are_looked_for_once(spark, sample_dir, monkeypatch):
+    from ledgerloom.operators import dedupe
+    from ledgerloom.plans import cleanse
+    seen, look = [], dedupe.repeated_keys
+    for module in (dedupe, cleanse):
+        monkeypatch.setattr(module, "repeated_keys", lambda df, keys: seen.append(tuple(keys)) or look(df, keys), raising=False)
+    raw = parquet_folder(spark, sample_dir)
+    tables = cleanse.stored_versions(raw)
+    # Actuals have the same keys as forecasts.
+    assert seen.count(("material", "market", "period_date")) == 2
+    for name in ("clean_demand_forecast", "clean_forecast_snapshot"):
+        rebuilt = cleanse.SILVER_BUILDERS[name][1](raw("demand_forecast"))
+        assert tables[name].exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(tables[name]).isEmpty()
