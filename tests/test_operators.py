@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.cleaning import pad_material
-from ledgerloom.operators.dedupe import latest_rows, latest_version, latest_where_repeated, merged_latest
+from ledgerloom.operators.dedupe import _key_hash, latest_rows, latest_version, latest_where_repeated, merged_latest, repeated_keys
 from ledgerloom.operators.keys import dense_rank_keys, lookup_key, with_unknown_member
 
 T0 = dt.datetime(2024, 1, 1, 2, 0)
@@ -105,3 +105,10 @@ def test_empty_members_give_only_the_unknown_row(spark):
     assert dense_rank_keys(empty, ["market"], "k").count() == 0
     rows = dim_customer(empty).collect()
     assert [(r.customer_key, r.customer_id) for r in rows] == [(-1, "UNKNOWN")]
+
+
+def test_keys_are_compared_by_short_hashes(spark):
+    df = spark.createDataFrame([("1", T0), ("01", T0), ("2", T0)], "matnr string, ingestion_ts timestamp")
+    keys = {"matnr": pad_material("matnr")}
+    assert df.select(_key_hash(keys)).dtypes == [("_hash", "int")]
+    assert repeated_keys(df, keys).count() == 1
