@@ -15,14 +15,12 @@ ROWS_PER_RANGE = 5_000_000
 _Z_VALUE_BITS = 63
 
 
-def _normalised(df: DataFrame, key: str, bits: int) -> Column:
-    """The key shifted to start at 0 and scaled down to ``bits`` bits; the
-    minimum and maximum are scalar subqueries over ``df``."""
-    lo = df.select(F.min(key)).scalar()
-    hi = df.select(F.max(key)).scalar()
-    span = (hi - lo + F.lit(1)).cast("double")
-    shift = F.greatest(F.lit(0.0), F.ceil(F.log2(span)) - F.lit(bits))
-    return F.floor((F.col(key) - lo).cast("double") / F.pow(F.lit(2.0), shift)).cast("long")
+def _normalised(key: str, lo: int | None, hi: int | None, bits: int) -> Column:
+    """The key, found from ``lo`` to ``hi``, shifted to start at 0 and scaled
+    down to ``bits`` bits."""
+    if lo is None or hi is None:  # no row has the key
+        return F.lit(0).cast("long")
+    return F.shiftright(F.col(key).cast("long") - F.lit(lo).cast("long"), max(0, (hi - lo).bit_length() - bits))
 
 
 def z_value(parts: Sequence[Column], bits: int) -> Column:
@@ -42,13 +40,14 @@ def clustered(df: DataFrame, keys: Sequence[str], partition_by: Sequence[str] =
     one contiguous range, so it writes one file per partition value in that
     range, and the files cover narrow ranges of the clustering keys.
 
-    The number of ranges follows the row count of ``df``, which Spark reads
-    from the file footers of a stored table.  Rows equal in all keys, such as
+    The number of ranges follows the row count of ``df``, which is found in one
+    pass with the least and greatest keys.  Rows equal in all keys, such as
     those of unknown members, are spread by a hash of the whole row."""
-    sized = -(-df.count() // rows_per_range)
+    found = df.agg(F.count(F.lit(1)), *[f(k) for k in keys for f in (F.min, F.max)]).first()
+    sized = -(-found[0] // rows_per_range)
     tasks = max(sized, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     bits = _Z_VALUE_BITS // len(keys)
-    normalised = {f"_z{i}": _normalised(df, k, bits) for i, k in enumerate(keys)}
+    normalised = {f"_z{i}": _normalised(k, found[1 + 2 * i], found[2 + 2 * i], bits) for i, k in enumerate(keys)}
     with_parts = df.withColumns({**normalised, "_spread": F.xxhash64(*df.columns)})
     order = [*partition_by, "_z", "_spread"]
     return (

@@ -277,3 +277,11 @@ def test_repeated_forecast_keys_are_looked_for_once(spark, sample_dir, monkeypat
     for name in ("clean_demand_forecast", "clean_forecast_snapshot"):
         rebuilt = cleanse.SILVER_BUILDERS[name][1](raw("demand_forecast"))
         assert tables[name].exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(tables[name]).isEmpty()
+
+
+def test_clustering_reads_the_keys_once(spark):
+    from ledgerloom.operators.layout import clustered
+    rows = spark.range(100).selectExpr("20250101 AS date_key", "id * 1000000007 AS product_key", "CAST(NULL AS LONG) AS customer_key")
+    plan = clustered(rows, ("product_key", "customer_key"))
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert "subquery" not in text and plan.exceptAll(rows).isEmpty()
