@@ -115,6 +115,21 @@ def test_lag_accuracy_uses_the_vintage_of_that_lag(spark):
     assert s.filter(F.col("lag_months") == 3).first().snapshot_date == dt.date(2024, 3, 1)
 
 
+def test_cells_keep_materials_as_written_but_shuffle_numbers(spark):
+    materials = ["7", M1, "00000000000000000A", "0000000000000000-1", "00000000000000001\n", " " * 17 + "1", "9" * 18, "9" * 19, "", None]
+    month = dt.date(2024, 1, 1)
+    a = spark.createDataFrame([(month, m, "C1", Dec("99999999999999.9999")) for m in materials],
+                              "period_date date, material string, market string, actual_qty decimal(18,4)")
+    f = spark.createDataFrame([(month, m, "C1", Dec("-0.0001"), None, Dec(3)) for m in materials],
+                              "period_date date, material string, market string, consensus_demand decimal(18,4), "
+                              "ibp_forecast decimal(18,4), budget_volumes decimal(18,4)")
+    cells = kpis.cell_measures(a, f)
+    got = {r.material: (r.a, r.c, r.i, r.b, r.in_actuals) for r in cells.collect()}
+    assert got == {m: (Dec("99999999999999.9999"), Dec("-0.0001"), 0, 3, 1) for m in materials}
+    shuffled = cells._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(")[1]
+    assert "_number" in shuffled.split(")")[0] and "decimal" not in shuffled.split("Project")[0]
+
+
 def test_budget_above_plan_is_not_capped(spark):
     a, f, _ = _raw_demand(spark, [("202401", "1", "C1", "120")], [("202401", "1", "C1", "0", "0", "100", NO_SNAPSHOTS)])
     row = kpis.budget_attainment(kpis.monthly_measures(kpis.cell_measures(a, f))).first()

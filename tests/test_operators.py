@@ -87,6 +87,8 @@ def test_dense_keys_do_not_depend_on_partitioning(spark):
         many = {(r.a, r.b): r.k for r in dense_rank_keys(df.repartition(5), ["a", "b"], "k").collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+    repeated = spark.createDataFrame(pairs * 3, "a string, b string").repartition(5)
+    assert {(r.a, r.b): r.k for r in dense_rank_keys(repeated, ["a", "b"], "k", repeated=True).collect()} == one
     assert one == many
     assert sorted(one.values()) == list(range(1, len(one) + 1))
 

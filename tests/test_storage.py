@@ -285,3 +285,24 @@ def test_clustering_reads_the_keys_once(spark):
     plan = clustered(rows, ("product_key", "customer_key"))
     text = plan._jdf.queryExecution().optimizedPlan().toString()
     assert "subquery" not in text and plan.exceptAll(rows).isEmpty()
+
+
+def test_monthly_facts_are_written_without_sorting_their_rows(spark, scratch):
+    spark.sql(f"CREATE TABLE dated (id BIGINT, date_key INT) USING parquet PARTITIONED BY (date_key) LOCATION '{scratch}/dated'")
+    insert = "EXPLAIN INSERT INTO dated SELECT id, CAST(id % 3 AS INT) FROM range(6)"
+    plans = {}
+
+    class Recording(Warehouse):
+        def overwrite(self, df, layer, name, **how):
+            plans[name] = spark.sql(insert).first()[0]
+            return super().overwrite(df, layer, name, **how)
+
+    class Model:
+        def fact(self, name):
+            return spark.range(6).selectExpr("id", "CAST(id % 3 AS INT) AS date_key")
+
+    report = pipeline.gold_facts(Model(), Recording(spark, root=f"{scratch}/wh", prefix="t10_")).collect()
+    assert [tuple(r) for r in report] == [(name, 6, 3) for name in FACT_TABLES]
+    assert all("WriteFiles" in plan for plan in plans.values())
+    assert {name for name, plan in plans.items() if "Sort [date_key" in plan} == set(pipeline.DAILY_FACTS)
+    assert "Sort [date_key" in spark.sql(insert).first()[0]
